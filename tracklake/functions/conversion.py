@@ -31,26 +31,18 @@ def _ok(c: Column, value: Column) -> Column:
 
 
 def to_int(c: Column) -> tuple[Column, Column]:
-    digits = F.regexp_extract(c, INT_PATTERN, 1)
-    unsigned = F.regexp_replace(digits, r"^\+", "")
-    # A long cast first, so that out-of-range digit strings give NULL instead of wrapping.
-    as_long = F.when(digits != "", unsigned.try_cast("decimal(38,0)"))
-    value = F.when(
-        as_long.between(F.lit(-(2**31)), F.lit(2**31 - 1)), as_long.cast("int")
-    )
+    # Through a long, so that digit strings beyond 32 bits give NULL rather than wrapping.
+    value = F.when(c.rlike(INT_PATTERN), c.try_cast("bigint").try_cast("int"))
     return value, _ok(c, value)
 
 
 def to_double(c: Column) -> tuple[Column, Column]:
-    number = F.regexp_extract(c, DOUBLE_PATTERN, 1)
-    finite = F.when(number != "", number.try_cast("double"))
-    inf_sign = F.regexp_extract(c, INFINITY_PATTERN, 1)
+    x = c.try_cast("double")
     value = (
         F.when(c.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(c.rlike(INFINITY_PATTERN),
-              F.when(inf_sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        .when(c.rlike(INFINITY_PATTERN), x)
         # Decimal text too large for a double is out of range rather than infinite.
-        .when(~F.isnan(finite) & (F.abs(finite) < F.lit(float("inf"))), finite)
+        .when(c.rlike(DOUBLE_PATTERN) & (F.abs(x) < F.lit(float("inf"))), x)
     )
     return value, _ok(c, value)
 

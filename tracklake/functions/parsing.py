@@ -80,7 +80,13 @@ def danceability_band(
 
     Comparisons are written so that NaN falls through every test to Unknown.
     """
-    n = loose_number(c)
+    return band_of(loose_number(c), low, medium, high)
+
+
+def band_of(
+    n: Column, low: float = LOW_EDGE, medium: float = MEDIUM_EDGE, high: float = HIGH_EDGE
+) -> Column:
+    """Band a score already read as a number (NaN for non-numbers)."""
     return (
         F.when(n < F.lit(low), "Low")
         .when(n <= F.lit(medium), "Medium")
@@ -97,13 +103,8 @@ def release_date(c: Column) -> Column:
     the session time zone.
     """
     s = strip_whitespace(c)
-    d = F.when(s.rlike(RELEASE_DATE_PATTERN), s.try_cast("date"))
-    return F.when(F.year(d) >= 1, d)
-
-
-def release_date_parts(c: Column) -> tuple[Column, Column, Column]:
-    d = release_date(c)
-    return F.year(d), F.month(d), F.dayofmonth(d)
+    # Year 0000 matches the pattern and casts, but names no real date.
+    return F.when(s.rlike(RELEASE_DATE_PATTERN) & ~s.startswith("0000"), s.try_cast("date"))
 
 
 def json_text(c: Column) -> Column:

@@ -26,29 +26,40 @@ def rejection_reason(name: Column, duration_ms: Column, ids: Column) -> Column:
 
 
 def with_cleaning_verdict(raw: DataFrame) -> DataFrame:
-    """Add ``_ids`` (the parsed id list) and ``_reason`` (first failed test or NULL)."""
+    """Add ``_ids`` (the parsed id list) and ``_reason`` (first failed test or NULL).
+
+    The id list is parsed in its own projection and read twice after it (test and value),
+    so the parse runs once per row.
+    """
     return raw.withColumn("_ids", P.parse_id_list(F.col("id_artists"))).withColumn(
         "_reason", rejection_reason(F.col("name"), F.col("duration_ms"), F.col("_ids"))
     )
 
 
-def passes_cleaning(raw: DataFrame) -> Column:
+def passes_cleaning() -> Column:
     """Predicate over raw rows: true when the row survives cleaning."""
     return rejection_reason(
         F.col("name"), F.col("duration_ms"), P.parse_id_list(F.col("id_artists"))
     ).isNull()
 
 
-def clean_form(extra: list[str] | None = None) -> list[Column]:
-    """Projection of a row carrying ``_ids`` to the clean shape, then ``extra`` columns."""
-    year, month, day = P.release_date_parts(F.col("release_date"))
-    replaced = {
-        "id_artists": F.col("_ids"),
-        "danceability": P.danceability_band(F.col("danceability")),
-    }
+def to_clean_form(checked: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Rows carrying ``_ids`` in the clean shape, then ``extra`` columns.
+
+    The release date and the danceability score are each read once in a first projection
+    (``_date``, ``_dance``); the date parts and the band are taken from those.
+    """
+    extra = extra or []
+    staged = checked.select(
+        *TRACK_RAW_COLUMNS, "_ids", *extra,
+        P.release_date(F.col("release_date")).alias("_date"),
+        P.loose_number(F.col("danceability")).alias("_dance"),
+    )
+    replaced = {"id_artists": F.col("_ids"), "danceability": P.band_of(F.col("_dance"))}
     cols = [replaced.get(c, F.col(c)).alias(c) for c in TRACK_RAW_COLUMNS]
-    cols += [year.alias("release_year"), month.alias("release_month"), day.alias("release_day")]
-    return cols + [F.col(c) for c in (extra or [])]
+    cols += [F.year("_date").alias("release_year"), F.month("_date").alias("release_month"),
+             F.dayofmonth("_date").alias("release_day")]
+    return staged.select(*cols, *[F.col(c) for c in extra])
 
 
 def clean_tracks(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -61,7 +72,7 @@ def clean_tracks(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     in ``keep`` (for example delivery columns) are carried along at the end.
     """
     checked = with_cleaning_verdict(raw)
-    return checked.filter(F.col("_reason").isNull()).select(*clean_form(keep))
+    return to_clean_form(checked.filter(F.col("_reason").isNull()), keep)
 
 
 def cleaning_rejects(raw: DataFrame) -> DataFrame:
@@ -75,7 +86,7 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
 def split_cleaning(raw: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Clean rows and rejected rows from one verdict, for jobs that write both."""
     checked = with_cleaning_verdict(raw)
-    clean = checked.filter(F.col("_reason").isNull()).select(*clean_form(keep))
+    clean = to_clean_form(checked.filter(F.col("_reason").isNull()), keep)
     rejects = checked.filter(F.col("_reason").isNotNull()).select(
         "id", "source_file", "received_at", F.col("_reason").alias("reason")
     )

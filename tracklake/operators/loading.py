@@ -69,30 +69,45 @@ KEY_VIOLATION_SCHEMA = T.StructType([
 # Typed conversion
 # ---------------------------------------------------------------------------------------
 
-def typed_columns(types: dict[str, str]) -> tuple[list[Column], Column]:
-    """Converted columns for ``types`` and an array of the values that fail to convert.
-
-    The array holds ``struct(column_name, value)`` with the text as given.
+def with_typed_values(df: DataFrame, table: str, keep: list[str], report: bool = False) -> DataFrame:
+    """Typed columns of ``table``, then ``keep`` columns, then ``_bad``.
+
+    ``_bad`` is true when some value fails to convert. With ``report``, ``_violations`` is
+    added: one ``struct(column_name, value)`` per column, NULL where the value converts.
+    Two projections: the first converts each column once (``_v_<name>``) next to its text,
+    the second reads each converted value for the typed column and for its check, so no
+    conversion is evaluated twice and each generated method stays small.
     """
-    values, checks = [], []
-    for name, sql_type in types.items():
-        value, ok = convert(F.col(name), sql_type)
-        values.append(value.alias(name))
-        if sql_type != "string":
-            checks.append(F.struct(
-                F.lit(name).alias("column_name"), F.col(name).alias("value"), ok.alias("ok")
-            ))
-    failures = F.transform(
-        F.filter(F.array(*checks), lambda s: ~s["ok"]),
-        lambda s: F.struct(s["column_name"].alias("column_name"), s["value"].alias("value")),
+    types = TABLE_TYPES[table]
+    typed = [n for n, t in types.items() if t != "string"]
+    others = [k for k in keep if k not in types]
+    step = df.select(
+        *[F.col(n) for n in types], *[F.col(k) for k in others],
+        *[convert(F.col(n), types[n])[0].alias(f"_v_{n}") for n in typed],
     )
-    return values, failures
+    ok = {}
+    for n in typed:
+        if types[n].startswith("varchar"):
+            ok[n] = convert(F.col(n), types[n])[1]
+        else:
+            ok[n] = F.col(n).isNull() | F.col(f"_v_{n}").isNotNull()
+    all_ok = F.lit(True)
+    for n in typed:
+        all_ok = all_ok & ok[n]
+    cols = [(F.col(f"_v_{n}") if n in typed and not types[n].startswith("varchar") else F.col(n)).alias(n)
+            for n in types]
+    cols += [F.col(k) for k in others] + [(~all_ok).alias("_bad")]
+    if report:
+        cols.append(F.array(*[
+            F.when(~ok[n], F.struct(F.lit(n).alias("column_name"), F.col(n).alias("value")))
+            for n in typed
+        ]).alias("_violations"))
+    return step.select(*cols)
 
 
 def to_catalog_types(df: DataFrame, table: str, extra: list[str] | None = None) -> DataFrame:
     """Convert published text to the catalog types; values that do not convert become NULL."""
-    values, _ = typed_columns(TABLE_TYPES[table])
-    return df.select(*values, *[F.col(c) for c in (extra or [])])
+    return with_typed_values(df, table, extra or []).drop("_bad")
 
 
 def value_violations(df: DataFrame, table: str, keep: list[str]) -> DataFrame:
@@ -100,9 +115,10 @@ def value_violations(df: DataFrame, table: str, keep: list[str]) -> DataFrame:
 
     Columns: ``keep`` columns, then ``column_name`` and ``value`` (the text as given).
     """
-    _, failures = typed_columns(TABLE_TYPES[table])
     return (
-        df.select(*keep, F.explode(failures).alias("v"))
+        with_typed_values(df, table, keep, report=True)
+        .select(*keep, F.explode("_violations").alias("v"))
+        .filter(F.col("v").isNotNull())
         .select(*keep, F.col("v.column_name").alias("column_name"), F.col("v.value").alias("value"))
     )
 
@@ -185,7 +201,7 @@ def _batch_checks(staged: DataFrame, table: str) -> DataFrame:
     """Per batch of one staged table: row count and the intrinsic violation flags."""
     per_batch = staged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias(f"{table}_rows"),
-        F.max(F.size("_violations") > 0).alias(f"{table}_bad"),
+        F.max("_bad").alias(f"{table}_bad"),
         F.max(F.col("id").isNull()).alias(f"{table}_null"),
     )
     dups = (
@@ -274,10 +290,8 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
     # 1. Stage: typed values plus conversion failures, forced by the write.
     staging = _path(root, "staging", run_id)
     for table, exports in ((TRACKS, track_exports), (ARTISTS, artist_exports)):
-        values, failures = typed_columns(TABLE_TYPES[table])
-        (exports.join(batches.select("batch_id"), "batch_id", "left_semi")
-         .select(*values, "batch_id", failures.alias("_violations"))
-         .write.parquet(_path(staging, table)))
+        pending = exports.join(batches.select("batch_id"), "batch_id", "left_semi")
+        with_typed_values(pending, table, ["batch_id"]).write.parquet(_path(staging, table))
     staged = {t: spark.read.parquet(_path(staging, t)) for t in (TRACKS, ARTISTS)}
 
     # 2. Intrinsic checks per batch.

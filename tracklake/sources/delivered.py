@@ -18,7 +18,22 @@ ARCHIVE_FILES = "archive_files"
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return widen(spark, spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet"))
+
+
+def widen(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A file written as one row group is read by one task however large the cluster; the
+    per-row parsing of raw text then runs on one core. Such scans are round-robin
+    repartitioned to the default parallelism. Scans of many files or row groups already
+    have at least that many splits and are returned unchanged, so large inputs never pay
+    for the extra shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def raw_tracks(spark: SparkSession, base: str, with_delivery: bool = True) -> DataFrame:
