@@ -76,6 +76,14 @@ def _records(text: str, columns: list[str]) -> Iterator[list[str | None]]:
         ]
 
 
+def member_schema(columns: list[str]) -> T.StructType:
+    """Schema of scanned member records: the text columns, then ``archive`` and ``line``."""
+    return T.StructType(
+        [T.StructField(c, T.StringType()) for c in columns]
+        + [T.StructField("archive", T.StringType()), T.StructField("line", T.IntegerType())]
+    )
+
+
 def scan_member_csv(archives: DataFrame, member: str, columns: list[str]) -> DataFrame:
     """Records of the top-level ``member`` CSV of every archive, as text.
 
@@ -83,10 +91,7 @@ def scan_member_csv(archives: DataFrame, member: str, columns: list[str]) -> Dat
     gets ``archive`` (the archive path) and ``line`` (its 1-based place among the member's
     data records).
     """
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in columns]
-        + [T.StructField("archive", T.StringType()), T.StructField("line", T.IntegerType())]
-    )
+    schema = member_schema(columns)
 
     def read_member(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
