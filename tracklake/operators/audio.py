@@ -83,7 +83,11 @@ def audio_vectors(tracks: DataFrame) -> DataFrame:
 
 def audio_clusters(tracks: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """K-means clusters of standardized audio features: ``(id, cluster)`` per track."""
-    vectors = audio_vectors(tracks)
+    vectors = audio_vectors(tracks).checkpoint()
+    points = vectors.count()
+    if points == 0:
+        return vectors.select("id", F.lit(None).cast("int").alias("cluster"))
+    k = min(k, points)
     model = Pipeline(stages=[
         StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
         KMeans(featuresCol="scaled", predictionCol="cluster", k=k, seed=seed),

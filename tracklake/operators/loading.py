@@ -189,6 +189,12 @@ def ensure_catalog(spark: SparkSession, root: str) -> None:
 # Loading
 # ---------------------------------------------------------------------------------------
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` under the run's folder and read it back: one job, and the lineage ends."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _order(exported_at: Column, batch_id: Column) -> Column:
     return F.struct(exported_at.alias("t"), batch_id.alias("b"))
 
@@ -213,12 +219,12 @@ def _batch_checks(staged: DataFrame, table: str) -> DataFrame:
 
 
 def _resolve(spark: SparkSession, candidates: DataFrame, members: DataFrame,
-             preloaded: DataFrame) -> DataFrame:
+             preloaded: DataFrame, work: str) -> DataFrame:
     """Decide which clean batches load; returns ``(batch_id, status)``.
 
     ``candidates``: clean batches ``(batch_id, ord)``. ``members``: distinct
     ``(tbl, id, batch_id, ord)`` of those batches. ``preloaded``: ``(tbl, id)`` already in
-    the final tables.
+    the final tables. Each round's statuses are written under ``work``.
     """
     blocked_now = members.join(preloaded, ["tbl", "id"], "left_semi").select("batch_id").distinct()
     shared_ids = (
@@ -236,10 +242,12 @@ def _resolve(spark: SparkSession, candidates: DataFrame, members: DataFrame,
             .when(F.col("_waits"), F.lit(UNDECIDED))
             .otherwise(F.lit(LOADED)).alias("status"),
         )
-        .checkpoint()
     )
-    conflicts = conflicts.checkpoint()
+    status = _written(status, f"{work}/status/0")
+    conflicts = _written(conflicts, f"{work}/conflicts")
+    rounds = 0
     while status.filter(F.col("status") == UNDECIDED).limit(1).count() > 0:
+        rounds += 1
         s = conflicts.join(status, "batch_id")
         per_id = s.groupBy("tbl", "id").agg(
             F.min(F.when(F.col("status") == LOADED, F.col("ord"))).alias("first_loaded"),
@@ -261,8 +269,8 @@ def _resolve(spark: SparkSession, candidates: DataFrame, members: DataFrame,
                 .when(~F.col("waits"), F.lit(LOADED))
                 .otherwise(F.lit(UNDECIDED)).alias("status"),
             )
-            .checkpoint()
         )
+        status = _written(status, f"{work}/status/{rounds}")
     return status
 
 
@@ -310,8 +318,8 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
             F.coalesce(F.col("tracks_dup") | F.col("artists_dup"), F.col("tracks_dup"),
                        F.col("artists_dup"), F.lit(False)).alias("duplicate_id"),
         )
-        .checkpoint()
     )
+    checks = _written(checks, _path(staging, "checks"))
 
     # 3. Resolve conflicts between clean batches and with earlier loads.
     members = (
@@ -328,7 +336,7 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
     candidates = checks.filter(clean).select("batch_id", "ord")
     status = _resolve(
         spark, candidates, members.join(candidates.select("batch_id"), "batch_id", "left_semi"),
-        preloaded,
+        preloaded, staging,
     )
     loaded = status.filter(F.col("status") == LOADED).select("batch_id")
 
@@ -356,8 +364,8 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
                         F.lit(DUPLICATE_ID).alias("violation")))
         part = nulls.unionByName(dups)
         dup_or_null = part if dup_or_null is None else dup_or_null.unionByName(part)
-    violations = dup_or_null.unionByName(already.distinct())
-    violations.write.parquet(_path(root, "key_violations", f"load_id={run_id}"))
+    violations = _written(dup_or_null.unionByName(already.distinct()),
+                          _path(root, "key_violations", f"load_id={run_id}"))
 
     # 4. Promote accepted batches, then commit the run in the ledger.
     for table in (TRACKS, ARTISTS):
@@ -365,7 +373,10 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
         (staged[table].join(loaded, "batch_id", "left_semi").select(*cols, "batch_id")
          .write.parquet(_path(root, table, f"load_id={run_id}")))
 
-    has_already = already.select("batch_id").distinct().withColumn("_already", F.lit(True))
+    has_already = (
+        violations.filter(F.col("violation") == ALREADY_LOADED).select("batch_id").distinct()
+        .withColumn("_already", F.lit(True))
+    )
     outcome = (
         checks.join(status, "batch_id", "left").join(has_already, "batch_id", "left")
         .select(
