@@ -1,0 +1,36 @@
+import math
+import os
+
+import duckdb
+import pytest
+
+from tracklake.plans import reference_sql as R
+from tracklake.plans import reports, streaming
+
+JOBS = {
+    "latest_track_versions": reports.latest_track_versions,
+    "latest_artist_versions": reports.latest_artist_versions,
+    "duplicate_delivery_report": reports.duplicate_delivery_report,
+    "streaming_delivery_counts": streaming.streaming_delivery_counts,
+    "artist_follower_changes": reports.artist_follower_changes,
+}
+
+
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+@pytest.mark.parametrize("name", R.QUERIES_WITH_SQL)
+def test_job_matches_reference_sql(spark, data_dir, name):
+    base = os.path.join(data_dir, "sf0.001")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("track_rows", "artist_rows"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    want = sorted(tuple(_norm(v) for v in r) for r in con.execute(R.reference_sql(name)).fetchall())
+    got = sorted(tuple(_norm(v) for v in r) for r in JOBS[name](spark, base).collect())
+    assert got == want

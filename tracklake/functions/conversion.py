@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 INT_PATTERN = r"^\s*([+-]?\d+)\s*$"
 DOUBLE_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
 NAN_PATTERN = r"^\s*(?i:nan)\s*$"
-INFINITY_PATTERN = r"^\s*([+-]?)(?i:infinity|inf)\s*$"
+INFINITY_PATTERN = r"^\s*[+-]?(?i:infinity)\s*$"
 
 # Boolean spellings the load accepts, compared in lower case.
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # byte-order mark U+FEFF. The zero-width space U+200B is a format character, not white space.
 WHITESPACE_CLASS = r"[\s\p{Z}\x{FEFF}]"
 
-# A plain decimal number with an optional exponent, or a signed Infinity.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^[+-]?Infinity$"
+# A plain decimal number with an optional exponent.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 # An id list after quote replacement: one JSON array with no brackets inside.
 ID_LIST_PATTERN = r"^[ \t\n\r]*\[[^\[\]]*\][ \t\n\r]*$"
@@ -43,8 +43,9 @@ def has_visible_char(c: Column) -> Column:
 def loose_number(c: Column) -> Column:
     """Read text the way a lenient number conversion does.
 
-    NULL, empty or white-space-only text reads as 0; a decimal or exponent number reads
-    as its value; anything else is not a number and reads as NaN.
+    NULL, empty or white-space-only text reads as 0; a decimal or exponent number (after
+    trimming white space) reads as its value; anything else is not a number and reads as
+    NaN.
     """
     s = strip_whitespace(c)
     return (
@@ -70,7 +71,8 @@ def parse_id_list(c: Column) -> Column:
     gives NULL. Elements keep their order and repeats.
     """
     s = F.translate(c, "'", '"')
-    return F.when(s.rlike(ID_LIST_PATTERN), F.from_json(s, "array<string>"))
+    strict = {"allowNonNumericNumbers": "false"}
+    return F.when(s.rlike(ID_LIST_PATTERN), F.from_json(s, "array<string>", strict))
 
 
 def danceability_band(

@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over tables named as
+the delivered tables. Used by the tests to check the Spark jobs with a second engine."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+QUERIES_WITH_SQL = (
+    "latest_track_versions",
+    "latest_artist_versions",
+    "duplicate_delivery_report",
+    "streaming_delivery_counts",
+    "artist_follower_changes",
+)
+
+
+def reference_sql(name: str) -> str:
+    return resources.files("tracklake.plans").joinpath("sql", f"{name}.sql").read_text()

@@ -105,7 +105,8 @@ def delivery_counts(spark: SparkSession, tracks_source: str, artists_source: str
     def tagged(path: str, schema: T.StructType, dataset: str) -> DataFrame:
         s = delivery_stream(spark, path, schema)
         d = _file_date(dataset)
-        late = s["received_at"] >= (d.cast("timestamp") + F.expr("INTERVAL 24 HOURS"))
+        # Seconds since the epoch on both sides, so the cut-off is midnight UTC in any session.
+        late = F.unix_seconds(s["received_at"]) >= (F.unix_date(d).cast("bigint") + 1) * 86400
         return s.select(F.lit(dataset).alias("dataset"), d.alias("file_date"), late.alias("late"))
 
     both = tagged(tracks_source, DELIVERY_SCHEMA_TRACKS, "tracks").unionByName(
