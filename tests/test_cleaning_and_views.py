@@ -105,3 +105,14 @@ def test_energy_rank_and_summary(spark):
     summary = {r["release_year"]: r for r in A.yearly_catalog_summary(tracks).collect()}
     assert summary[1999]["tracks"] == 3 and summary[None]["tracks"] == 1
     assert summary[2002]["avg_energy"] is None
+
+
+def test_json_text_matches_standard_encoding(spark):
+    import json
+
+    from tracklake.functions.parsing import json_text
+    # Invented artist-list texts with quotes, backslashes and control characters.
+    texts = ["['A', \"B's\"]", "a\u001fb", "q\"b\\", "t\tn\nr", "é \u007f", "lit\\u001F", "\\\u001f\u001e"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(json_text(F.col("s"))).collect()]
+    assert got == [json.dumps(t, ensure_ascii=False) for t in texts]

@@ -109,9 +109,22 @@ def release_date(c: Column) -> Column:
     return F.when(s.rlike(RELEASE_DATE_PATTERN) & ~s.startswith("0000"), s.try_cast("date"))
 
 
+def lower_hex_escapes(json: Column) -> Column:
+    """Write ``\\u00XX`` escapes of control characters with lower-case hex digits.
+
+    Spark's JSON writer prints them in upper case; standard JSON encoders use lower case.
+    Only real escapes change: a backslash that is itself escaped (``\\\\``) is skipped.
+    """
+    for letter in "ABCDEF":
+        json = F.regexp_replace(
+            json, r"(?<!\\)((?:\\\\)*)\\u00([01])" + letter, r"$1\\u00$2" + letter.lower()
+        )
+    return json
+
+
 def json_text(c: Column) -> Column:
     """Encode text as one JSON string literal, outer quotes included; NULL encodes as ``""``."""
-    arr = F.to_json(F.array(F.coalesce(c, F.lit(""))))
+    arr = lower_hex_escapes(F.to_json(F.array(F.coalesce(c, F.lit("")))))
     return arr.substr(F.lit(2), F.length(arr) - F.lit(2))
 
 

@@ -130,7 +130,7 @@ def published_form(clean: DataFrame, extra: list[str] | None = None) -> DataFram
     """
     replaced = {
         "artists": P.json_text(F.col("artists")),
-        "id_artists": F.to_json(F.col("id_artists")),
+        "id_artists": P.lower_hex_escapes(F.to_json(F.col("id_artists"))),
     }
     cols = [replaced.get(c, F.col(c)).alias(c) for c in TRACK_RAW_COLUMNS]
     cols += [F.col(c).cast("string").alias(c) for c in DATE_PART_COLUMNS]
