@@ -7,6 +7,7 @@ rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,13 +55,12 @@ def heavy_credited_artists(credits: DataFrame, share: float = 0.01) -> DataFrame
     """Artists holding at least ``share`` of all credits, with their credit counts.
 
     Counts per artist are combined map-side, so the hottest artist costs one partial row
-    per task. The total is a one-row aggregate joined to every artist row; its size is
-    fixed at one row, so it is broadcast.
+    per task. The total is one number, summed from the per-artist counts (which are kept
+    for the second pass instead of recounting the credits).
     """
-    per_artist = credits.groupBy("artist_id").agg(F.count(F.lit(1)).alias("estimate"))
-    total = credits.agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_artist.crossJoin(F.broadcast(total))
-        .filter(F.col("estimate") >= F.lit(share) * F.col("n"))
-        .select("artist_id", "estimate")
+    per_artist = (
+        credits.groupBy("artist_id").agg(F.count(F.lit(1)).alias("estimate"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    total = per_artist.agg(F.sum("estimate")).first()[0] or 0
+    return per_artist.filter(F.col("estimate") >= F.lit(share * total)).select("artist_id", "estimate")
