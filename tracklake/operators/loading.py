@@ -158,10 +158,14 @@ def committed_loads(spark: SparkSession, root: str) -> list[str]:
     return [r[0] for r in ledger(spark, root).select("load_id").distinct().collect()]
 
 
-def catalog_table(spark: SparkSession, root: str, table: str, with_batch: bool = False) -> DataFrame:
-    """The catalog ``tracks`` or ``artists`` table: rows of every committed load run."""
+def catalog_table(spark: SparkSession, root: str, table: str, with_batch: bool = False,
+                  loads: list[str] | None = None) -> DataFrame:
+    """The catalog ``tracks`` or ``artists`` table: rows of every committed load run.
+
+    ``loads`` (the committed run ids) may be passed when the caller already read them.
+    """
     schema = TABLE_SCHEMAS[table]
-    loads = committed_loads(spark, root)
+    loads = committed_loads(spark, root) if loads is None else loads
     df = _read_or_none(spark, _path(root, table)) if loads else None
     if df is None:
         return spark.createDataFrame([], _with_field(schema, "batch_id") if with_batch else schema)
@@ -284,6 +288,7 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
     ensure_catalog(spark, root)
     run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     done = ledger(spark, root).select("batch_id")
+    loads = committed_loads(spark, root)
 
     batches = (
         track_exports.select("batch_id", "exported_at")
@@ -329,8 +334,8 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
         .join(checks.select("batch_id", "ord"), "batch_id")
     )
     preloaded = (
-        catalog_table(spark, root, TRACKS).select(F.lit(TRACKS).alias("tbl"), "id")
-        .unionByName(catalog_table(spark, root, ARTISTS).select(F.lit(ARTISTS).alias("tbl"), "id"))
+        catalog_table(spark, root, TRACKS, loads=loads).select(F.lit(TRACKS).alias("tbl"), "id")
+        .unionByName(catalog_table(spark, root, ARTISTS, loads=loads).select(F.lit(ARTISTS).alias("tbl"), "id"))
     )
     clean = ~(F.col("bad_value") | F.col("null_id") | F.col("duplicate_id"))
     candidates = checks.filter(clean).select("batch_id", "ord")

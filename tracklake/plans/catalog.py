@@ -30,7 +30,9 @@ def load_catalog(spark: SparkSession, base: str, root: str | None = None) -> tup
 
 
 def catalog_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return L.catalog_table(spark, root, L.TRACKS), L.catalog_table(spark, root, L.ARTISTS)
+    loads = L.committed_loads(spark, root)
+    return (L.catalog_table(spark, root, L.TRACKS, loads=loads),
+            L.catalog_table(spark, root, L.ARTISTS, loads=loads))
 
 
 def _loaded(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
