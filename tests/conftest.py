@@ -4,14 +4,16 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from tracklake.schemas import ARTIST_RAW_COLUMNS, TRACK_RAW_COLUMNS  # noqa: E402
-from tracklake.session import build_session  # noqa: E402
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Python workers started by Spark import the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYTHONPATH")) if p)
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from tracklake.session import build_session
+
     session = build_session(master="local[4]", shuffle_partitions=4)
     session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
@@ -27,26 +29,3 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tracklake-test-")
-
-
-def raw_tracks_df(spark, rows, header):
-    """Raw track rows from partial records: missing columns take neutral defaults."""
-    defaults = {c: "1" for c in TRACK_RAW_COLUMNS}
-    defaults["artists"] = "['A']"
-    full = []
-    for r in rows:
-        rec = dict(defaults)
-        rec.update(dict(zip(header, r)))
-        full.append(tuple(rec[c] for c in TRACK_RAW_COLUMNS))
-    return spark.createDataFrame(full, ", ".join(f"{c} string" for c in TRACK_RAW_COLUMNS))
-
-
-def raw_artists_df(spark, rows, header):
-    defaults = {c: "1" for c in ARTIST_RAW_COLUMNS}
-    defaults["genres"] = "[]"
-    full = []
-    for r in rows:
-        rec = dict(defaults)
-        rec.update(dict(zip(header, r)))
-        full.append(tuple(rec[c] for c in ARTIST_RAW_COLUMNS))
-    return spark.createDataFrame(full, ", ".join(f"{c} string" for c in ARTIST_RAW_COLUMNS))

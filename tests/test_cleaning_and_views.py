@@ -1,4 +1,4 @@
-from conftest import raw_artists_df, raw_tracks_df
+from helpers import raw_artists_df, raw_tracks_df
 from edge_rows import (
     ARTIST_HEADER, ARTIST_ROWS, EXPECTED, MOST_ENERGETIC, TRACK_HEADER, TRACK_ROWS,
 )

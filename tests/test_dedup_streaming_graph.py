@@ -2,7 +2,7 @@ import datetime as dt
 import os
 from collections import deque
 
-from conftest import raw_tracks_df
+from helpers import raw_tracks_df
 from pyspark.sql import functions as F
 
 from tracklake.operators import analytics as A

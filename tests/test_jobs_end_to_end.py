@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by held-out accuracy, brute force or round trips."""
+"""Jobs without an SQL statement, checked by held-out accuracy, brute force or round trips."""
 
 import os
 

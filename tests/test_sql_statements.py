@@ -4,7 +4,7 @@ import os
 import duckdb
 import pytest
 
-from tracklake.plans import reference_sql as R
+from tracklake.plans import sql_statements as R
 from tracklake.plans import cleaning, reports, streaming
 
 JOBS = {
@@ -41,7 +41,7 @@ def _key(row):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", R.QUERIES_WITH_SQL)
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
+def test_job_matches_its_sql(spark, data_dir, name, scale):
     base = os.path.join(data_dir, scale)
     if not os.path.isdir(base):
         pytest.skip(f"no {scale} tables")
@@ -49,6 +49,6 @@ def test_job_matches_reference_sql(spark, data_dir, name, scale):
     con.execute("SET TimeZone = 'UTC'")
     for t in ("track_rows", "artist_rows"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    want = sorted((tuple(_norm(v) for v in r) for r in con.execute(R.reference_sql(name)).fetchall()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in con.execute(R.statement(name)).fetchall()), key=_key)
     got = sorted((tuple(_norm(v) for v in r) for r in JOBS[name](spark, base).collect()), key=_key)
     assert got == want

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over tables named as
-the delivered tables (``track_rows``, ``artist_rows``). The tests run it with a second
-engine and compare it with the Spark jobs row for row.
+"""SQL statements (DuckDB dialect) of what some jobs return, over tables named as the
+delivered tables (``track_rows``, ``artist_rows``). The tests run them with a second
+engine and compare the results with the Spark jobs row for row.
 
 ``CLEAN_TRACKS_CTE`` states the cleaning rules once; the report queries build on it.
 """
@@ -144,7 +144,7 @@ _FILES = (
 QUERIES_WITH_SQL = tuple(_INLINE) + _FILES
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     if name in _INLINE:
         return _INLINE[name]
     return resources.files("tracklake.plans").joinpath("sql", f"{name}.sql").read_text()

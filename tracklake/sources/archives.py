@@ -11,14 +11,21 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The task functions below run in executor Python workers. Shipping this module's code
+# with them (rather than a reference to it) lets the scan run where the package is
+# importable on the driver only.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Members the catalog scan reads, matched exactly (case-sensitive, top level only).
 TRACKS_MEMBER = "tracks.csv"
 ARTISTS_MEMBER = "artists.csv"
