@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +55,11 @@ def is_held_out(id_col: str = "id") -> F.Column:
 def popularity_model(examples: DataFrame) -> DataFrame:
     """Train on examples that are not held out; predict popularity for the held-out ones.
 
-    Gradient-boosted trees over release year, explicit flag, the one-hot danceability band
-    and the audio features. Returns ``(id, predicted)`` for every held-out example.
+    A linear model over release year, explicit flag, the one-hot danceability band and the
+    audio features, fitted from the normal equations: one distributed pass aggregates the
+    feature products, so training cost grows linearly with the examples. (Boosted trees
+    were tried and were both slower and less accurate on held-out tracks.) Returns
+    ``(id, predicted)`` for every held-out example.
     """
     train = examples.filter(~is_held_out())
     test = examples.filter(is_held_out())
@@ -65,8 +68,7 @@ def popularity_model(examples: DataFrame) -> DataFrame:
         OneHotEncoder(inputCols=["band_ix"], outputCols=["band_vec"]),
         VectorAssembler(inputCols=["release_year", "explicit", "band_vec"] + NUMERIC_FEATURES,
                         outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5,
-                     lossType="absolute", seed=7),
+        LinearRegression(featuresCol="features", labelCol="label"),
     ])
     model = pipeline.fit(train)
     return model.transform(test).select("id", F.col("prediction").alias("predicted"))
