@@ -115,17 +115,20 @@ def lower_hex_escapes(json: Column) -> Column:
     Spark's JSON writer prints them in upper case; standard JSON encoders use lower case.
     Only real escapes change: a backslash that is itself escaped (``\\\\``) is skipped.
     """
+    fixed = json
     for letter in "ABCDEF":
-        json = F.regexp_replace(
-            json, r"(?<!\\)((?:\\\\)*)\\u00([01])" + letter, r"$1\\u00$2" + letter.lower()
+        fixed = F.regexp_replace(
+            fixed, r"(?<!\\)((?:\\\\)*)\\u00([01])" + letter, r"$1\\u00$2" + letter.lower()
         )
-    return json
+    # Escapes are rare; a substring test keeps the regular expressions off other rows.
+    return F.when(json.contains("\\u00"), fixed).otherwise(json)
 
 
 def json_text(c: Column) -> Column:
     """Encode text as one JSON string literal, outer quotes included; NULL encodes as ``""``."""
     arr = lower_hex_escapes(F.to_json(F.array(F.coalesce(c, F.lit("")))))
-    return arr.substr(F.lit(2), F.length(arr) - F.lit(2))
+    # The one-element JSON array without its brackets; encoded text holds no raw line breaks.
+    return F.regexp_extract(arr, r"^\[(.*)\]$", 1)
 
 
 def split_id_text(c: Column) -> Column:
