@@ -112,7 +112,8 @@ def test_json_text_matches_standard_encoding(spark):
 
     from tracklake.functions.parsing import json_text
     # Invented artist-list texts with quotes, backslashes and control characters.
-    texts = ["['A', \"B's\"]", "a\u001fb", "q\"b\\", "t\tn\nr", "é \u007f", "lit\\u001F", "\\\u001f\u001e"]
+    texts = ["['A', \"B's\"]", "a\u001fb", "q\"b\\", "t\tn\nr", "é \u007f", "lit\\u001F", "\\\u001f\u001e",
+             "line\u2028sep\u2029par\u0085nel"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(json_text(F.col("s"))).collect()]
     assert got == [json.dumps(t, ensure_ascii=False) for t in texts]

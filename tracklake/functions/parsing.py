@@ -127,8 +127,8 @@ def lower_hex_escapes(json: Column) -> Column:
 def json_text(c: Column) -> Column:
     """Encode text as one JSON string literal, outer quotes included; NULL encodes as ``""``."""
     arr = lower_hex_escapes(F.to_json(F.array(F.coalesce(c, F.lit("")))))
-    # The one-element JSON array without its brackets; encoded text holds no raw line breaks.
-    return F.regexp_extract(arr, r"^\[(.*)\]$", 1)
+    # The one-element JSON array without its brackets (DOTALL: U+2028 and U+0085 stay raw).
+    return F.regexp_extract(arr, r"(?s)^\[(.*)\]$", 1)
 
 
 def split_id_text(c: Column) -> Column:
