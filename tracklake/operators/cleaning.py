@@ -6,6 +6,7 @@ aggregation, and the artist semi-join. Column order always follows ``schemas``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,14 +84,19 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
-def split_cleaning(raw: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Clean rows and rejected rows from one verdict, for jobs that write both."""
-    checked = with_cleaning_verdict(raw)
-    clean = to_clean_form(checked.filter(F.col("_reason").isNull()), keep)
-    rejects = checked.filter(F.col("_reason").isNotNull()).select(
+def quarantine(raw: DataFrame, clean_path: str, rejects_path: str,
+               keep: list[str] | None = None) -> None:
+    """Write the clean rows and the rejected rows (with reasons) to separate Parquet folders.
+
+    Both come from one verdict per row: the checked rows are kept (memory, spilling to
+    disk) for the two writes, so the raw text is parsed once.
+    """
+    checked = with_cleaning_verdict(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    to_clean_form(checked.filter(F.col("_reason").isNull()), keep).write.parquet(clean_path)
+    checked.filter(F.col("_reason").isNotNull()).select(
         "id", "source_file", "received_at", F.col("_reason").alias("reason")
-    )
-    return clean, rejects
+    ).write.parquet(rejects_path)
+    checked.unpersist()
 
 
 def track_credits(clean: DataFrame) -> DataFrame:

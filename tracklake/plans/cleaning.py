@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tracklake.operators import cleaning as C
 from tracklake.operators import loading as L
+from tracklake.schemas import DELIVERY_COLUMNS
+from tracklake.session import source_key, work_dir
 from tracklake.sources import delivered as D
 
 
@@ -19,8 +21,14 @@ def clean_tracks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cleaning_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Every raw track row the cleaning drops, with the first rule it fails."""
-    return C.cleaning_rejects(D.raw_tracks(spark, base))
+    """Every raw track row the cleaning drops, with the first rule it fails.
+
+    The run writes the clean tracks and the quarantined rows to separate folders of a new
+    run folder and returns the quarantine as written.
+    """
+    out = work_dir(spark, f"quarantine/{source_key(base)}")
+    C.quarantine(D.raw_tracks(spark, base), f"{out}/clean", f"{out}/rejects", keep=DELIVERY_COLUMNS)
+    return spark.read.parquet(f"{out}/rejects")
 
 
 def credited_artist_ids(spark: SparkSession, base: str) -> DataFrame:

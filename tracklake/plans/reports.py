@@ -11,6 +11,7 @@ from tracklake.plans import catalog as K
 from tracklake.plans.cleaning import clean_tracks
 from tracklake.session import source_key, work_dir
 from tracklake.sources import delivered as D
+from tracklake.streaming import commits
 
 
 def artist_credit_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -84,8 +85,16 @@ def artist_follower_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_catalog_tracks(spark: SparkSession, base: str) -> DataFrame:
-    """Merge all raw deliveries into a fresh keyed catalog version and return it."""
-    merged = DD.upsert_tracks(None, D.raw_tracks(spark, base))
-    path = work_dir(spark, f"track_catalog/{source_key(base)}")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    """Merge all raw deliveries into the keyed track catalog kept for this input.
+
+    The catalog's latest committed version is merged with the deliveries and committed as
+    the next version; running the job again re-applies the same rows and changes nothing.
+    """
+    table = work_dir(spark, "track_catalog", source_key(base))
+    deliveries = D.raw_tracks(spark, base)
+    schema = DD.upsert_tracks(None, deliveries).schema
+    versions = commits.committed_folders(spark, table)
+    current = commits.read_latest(spark, table, schema) if versions else None
+    next_version = versions[-1][0] + 1 if versions else 0
+    commits.commit(DD.upsert_tracks(current, deliveries), table, next_version)
+    return commits.read_latest(spark, table, schema)
