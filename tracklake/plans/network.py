@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tracklake.operators import analytics as A
 from tracklake.operators import cleaning as C
@@ -31,10 +30,13 @@ def collaboration_distance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def artist_collaboration_rank(spark: SparkSession, base: str) -> DataFrame:
-    """Artists by network centrality: score and 1-based rank (ties by artist id)."""
+    """Artists by network centrality, highest score first (ties by artist id).
+
+    The order is a range-partitioned sort; no window numbers the rows, since a window
+    without partitions would hold every artist in one task.
+    """
     scores = G.collaboration_rank(G.credit_rows(clean_tracks(spark, base)))
-    order = Window.orderBy(F.col("score").desc(), F.col("artist_id").asc())
-    return scores.select(F.row_number().over(order).alias("rank"), "artist_id", "score")
+    return scores.orderBy(F.col("score").desc(), F.col("artist_id").asc())
 
 
 def approx_distinct_credited_artists(spark: SparkSession, base: str) -> DataFrame:
