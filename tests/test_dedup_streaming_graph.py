@@ -130,3 +130,18 @@ def test_sketches_within_bounds(spark, data_dir):
     exact_days = {r["day"]: r["n"] for r in raw.filter(F.col("id").isNotNull()).groupBy(
         S.utc_day("received_at").alias("day")).agg(F.count_distinct("id").alias("n")).collect()}
     assert all(abs(r["estimate"] - exact_days[r["day"]]) <= 0.05 * exact_days[r["day"]] for r in days)
+
+
+def test_streams_over_many_shuffled_files_equal_batch(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    raw = D.raw_tracks(spark, base)
+    landing = f"{scratch}/landing"
+    raw.repartition(6, F.rand(11)).write.parquet(landing)
+    upserted = J.track_upsert(spark, landing, f"{scratch}/upsert", compact_every=2, files_per_trigger=1)
+    want = DD.upsert_tracks(None, raw)
+    assert upserted.exceptAll(want).count() == 0 and want.exceptAll(upserted).count() == 0
+    hours = J.hourly_arrivals(spark, landing, f"{scratch}/hours", files_per_trigger=1)
+    want_hours = raw.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(C.passes_cleaning(), 1)).alias("clean_rows"),
+        F.count_distinct("id").alias("distinct_ids"))
+    assert sorted(map(tuple, hours.collect())) == sorted(map(tuple, want_hours.collect()))

@@ -57,3 +57,11 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folders[-1][1])
+
+
+def read_since(spark: SparkSession, root: str, schema: T.StructType, after_epoch: int) -> DataFrame:
+    """Union of the committed outputs of epochs after ``after_epoch``."""
+    folders = [f for e, f in committed_folders(spark, root) if e > after_epoch]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

@@ -65,23 +65,42 @@ def clean_ingest(spark: SparkSession, source: str, out: str) -> DataFrame:
 
 # --- keyed upsert ------------------------------------------------------------------------
 
-def track_upsert(spark: SparkSession, source: str, out: str) -> DataFrame:
+# Epochs between compactions of the keyed catalog's deltas into a snapshot.
+COMPACT_EVERY = 20
+
+
+def track_upsert(spark: SparkSession, source: str, out: str, compact_every: int = COMPACT_EVERY,
+                 files_per_trigger: int | None = None) -> DataFrame:
     """Keep a track catalog keyed by id current from a stream of deliveries.
 
-    Each micro-batch is merged into the latest committed version (newest passing version
-    per id wins, so late rows never replace newer entries) and committed as the next
-    version. A replayed micro-batch merges the same rows again, which changes nothing.
+    The merge rule (newest passing version per id wins) is idempotent and does not depend
+    on order, so merging is done on read: each micro-batch commits only its own rows,
+    reduced to the newest passing version per id, as a delta, which costs the size of the
+    micro-batch, not of the catalog. The catalog is the newest version per id over the
+    latest snapshot and the deltas after it; every ``compact_every`` epochs that result is
+    committed as a new snapshot. Late rows never replace newer entries, and a replayed
+    micro-batch adds a delta that changes nothing.
     """
-    table = f"{out}/versions"
     schema = _upsert_schema(spark)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        current = commits.read_latest(spark, table, schema)
-        commits.commit(DD.upsert_tracks(current, batch), table, epoch)
+        commits.commit(DD.upsert_tracks(None, batch), f"{out}/deltas", epoch)
+        if (epoch + 1) % compact_every == 0:
+            commits.commit(keyed_catalog(spark, out, schema), f"{out}/snapshots", epoch)
 
-    stream = delivery_stream(spark, source, DELIVERY_SCHEMA_TRACKS)
+    stream = delivery_stream(spark, source, DELIVERY_SCHEMA_TRACKS, files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
-    return commits.read_latest(spark, table, schema)
+    return keyed_catalog(spark, out, schema)
+
+
+def keyed_catalog(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The keyed track catalog: the latest snapshot merged with every later delta."""
+    snapshots = commits.committed_folders(spark, f"{out}/snapshots")
+    after = snapshots[-1][0] if snapshots else -1
+    rows = commits.read_since(spark, f"{out}/deltas", schema, after)
+    if snapshots:
+        rows = spark.read.schema(schema).parquet(snapshots[-1][1]).unionByName(rows)
+    return DD.latest_per_id(rows, TRACK_COLUMNS)
 
 
 def _upsert_schema(spark: SparkSession) -> T.StructType:
@@ -123,28 +142,36 @@ def delivery_counts(spark: SparkSession, tracks_source: str, artists_source: str
     return commits.read_latest(spark, table, T._parse_datatype_string(schema))
 
 
-def hourly_arrivals(spark: SparkSession, source: str, out: str) -> DataFrame:
+def hourly_arrivals(spark: SparkSession, source: str, out: str,
+                    files_per_trigger: int | None = None) -> DataFrame:
     """Rows, clean rows and distinct ids per hourly arrival window.
 
     Streaming aggregation cannot count distinct values, so the state is kept one level
-    finer, per (hour, id): its row and clean-row counts. Each trigger folds that state into
-    per-hour results: sums of the counts and the number of non-NULL ids. No watermark is
-    set, so late rows are always counted.
+    finer, per (hour, id): its row and clean-row counts. In update mode each trigger emits
+    only the (hour, id) groups it changed, with their running counts, and commits them as a
+    delta. The result takes each group's newest counts and folds them per hour: sums of the
+    counts and the number of non-NULL ids. No watermark is set, so late rows are always
+    counted.
     """
-    s = delivery_stream(spark, source, DELIVERY_SCHEMA_TRACKS)
+    s = delivery_stream(spark, source, DELIVERY_SCHEMA_TRACKS, files_per_trigger)
     per_id = s.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "id").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(C.passes_cleaning(), 1)).alias("clean_rows"))
-    table = f"{out}/hours"
+    groups = f"{out}/groups"
 
     def save(batch: DataFrame, epoch: int) -> None:
-        hours = batch.groupBy("window_start").agg(
-            F.sum("rows").alias("rows"), F.sum("clean_rows").alias("clean_rows"),
-            F.count("id").alias("distinct_ids"))
-        commits.commit(hours, table, epoch)
-
-    _run(per_id.writeStream.outputMode("complete").foreachBatch(save), f"{out}/_checkpoint")
-    schema = "window_start timestamp, rows bigint, clean_rows bigint, distinct_ids bigint"
-    return commits.read_latest(spark, table, T._parse_datatype_string(schema))
+        commits.commit(batch.withColumn("epoch", F.lit(epoch).cast("bigint")), groups, epoch)
+
+    _run(per_id.writeStream.outputMode("update").foreachBatch(save), f"{out}/_checkpoint")
+    schema = T._parse_datatype_string(
+        "window_start timestamp, id string, rows bigint, clean_rows bigint, epoch bigint")
+    newest = (
+        commits.read_all(spark, groups, schema)
+        .groupBy("window_start", "id")
+        .agg(F.max(F.struct("epoch", "rows", "clean_rows")).alias("v"))
+    )
+    return newest.groupBy("window_start").agg(
+        F.sum("v.rows").alias("rows"), F.sum("v.clean_rows").alias("clean_rows"),
+        F.count("id").alias("distinct_ids"))
 
 
 # --- archive ingest ----------------------------------------------------------------------
