@@ -24,7 +24,7 @@ def test_date_parts_and_days_ignore_session_time_zone(spark, data_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         parts_utc = _rows(C.clean_tracks(raw).select("id", "release_year", "release_month", "release_day"))
         days_utc = _rows(S.approx_distinct_tracks_per_day(D.raw_tracks(spark, base)))
-        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
         parts_la = _rows(C.clean_tracks(raw).select("id", "release_year", "release_month", "release_day"))
         days_la = _rows(S.approx_distinct_tracks_per_day(D.raw_tracks(spark, base)))
     finally:
