@@ -346,14 +346,22 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
     loaded = status.filter(F.col("status") == LOADED).select("batch_id")
 
     # Key violations of every pending batch, against the tables as each batch met them.
+    # An id held by a single pending batch can only clash with the tables as they were, so
+    # the join with this run's loads is limited to ids that several pending batches share.
+    shared = (
+        members.groupBy("tbl", "id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        .select("tbl", "id")
+    )
+    shared_members = members.join(shared, ["tbl", "id"], "left_semi")
     first_load = (
-        members.join(loaded, "batch_id", "left_semi")
+        shared_members.join(loaded, "batch_id", "left_semi")
         .groupBy("tbl", "id").agg(F.min("ord").alias("loaded_ord"))
-        .unionByName(preloaded.withColumn("loaded_ord", F.lit(None).cast(members.schema["ord"].dataType)))
     )
+    already_in_run = shared_members.join(first_load, ["tbl", "id"]).filter(
+        F.col("loaded_ord") < F.col("ord"))
+    already_before = members.join(preloaded, ["tbl", "id"], "left_semi")
     already = (
-        members.join(first_load, ["tbl", "id"])
-        .filter(F.col("loaded_ord").isNull() | (F.col("loaded_ord") < F.col("ord")))
+        already_in_run.select("batch_id", "tbl", "id").unionByName(already_before.select("batch_id", "tbl", "id"))
         .select("batch_id", F.col("tbl").alias("table_name"), "id",
                 F.lit(ALREADY_LOADED).alias("violation"))
     )
