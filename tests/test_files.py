@@ -77,3 +77,19 @@ def test_publish_counts_and_reads_back(spark, scratch):
     assert [r["id"] for r in pub_a.collect()] == ["a1"]
     P.publish(spark, tracks.filter(F.lit(False)), artists, scratch)
     assert P.read_published(spark, scratch)[0].count() == 0
+
+
+def test_published_folders_load_by_position(spark, scratch):
+    from tracklake.operators import loading as L
+    archives = _archives(spark)
+    tracks = Z.scan_member_csv(archives, Z.TRACKS_MEMBER, TRACK_RAW_COLUMNS)
+    artists = Z.scan_member_csv(archives, Z.ARTISTS_MEMBER, ARTIST_RAW_COLUMNS)
+    P.publish(spark, tracks, artists, f"{scratch}/pub")
+    report = L.load_batches(spark, *P.published_batch(spark, f"{scratch}/pub"), f"{scratch}/cat").collect()
+    assert [(r["status"], r["track_rows"], r["artist_rows"]) for r in report] == [("loaded", 1, 1)]
+    loaded = L.catalog_table(spark, f"{scratch}/cat", L.TRACKS).first()
+    assert loaded["id"] == "t1" and loaded["popularity"] == 5 and loaded["explicit"] is False
+    P.publish(spark, tracks.unionByName(tracks), artists, f"{scratch}/pub")
+    report = L.load_batches(spark, *P.published_batch(spark, f"{scratch}/pub"), f"{scratch}/cat")
+    statuses = {r["status"]: list(r["reasons"]) for r in report.collect()}
+    assert statuses["rejected"] == ["already_loaded", "duplicate_id"]

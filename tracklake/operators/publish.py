@@ -51,21 +51,33 @@ def publish(spark: SparkSession, raw_tracks: DataFrame, raw_artists: DataFrame,
     return spark.createDataFrame([(TRACKS, n_tracks), (ARTISTS, n_artists)], "dataset string, rows bigint")
 
 
-def current_folder(spark: SparkSession, out: str) -> str:
-    """Folder of the latest publish under ``out``."""
-    latest = (
-        spark.read.json(f"{out.rstrip('/')}/_published")
-        .orderBy(F.col("run").desc()).select("folder").first()
-    )
+def current_publish(spark: SparkSession, out: str):
+    """The latest publish record under ``out``: run, folder, row counts, published_at."""
+    latest = spark.read.json(f"{out.rstrip('/')}/_published").orderBy(F.col("run").desc()).first()
     if latest is None:
         raise FileNotFoundError(f"nothing published under {out}")
-    return latest[0]
+    return latest
 
 
-def read_published(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+def current_folder(spark: SparkSession, out: str) -> str:
+    """Folder of the latest publish under ``out``."""
+    return current_publish(spark, out)["folder"]
+
+
+def read_published(spark: SparkSession, out: str, by_position: bool = False) -> tuple[DataFrame, DataFrame]:
     """The currently published tracks and artists, every column as text."""
     folder = current_folder(spark, out)
     return (
-        read_catalog_csv(spark, f"{folder}/{TRACKS}", TRACK_COLUMNS),
-        read_catalog_csv(spark, f"{folder}/{ARTISTS}", ARTIST_RAW_COLUMNS),
+        read_catalog_csv(spark, f"{folder}/{TRACKS}", TRACK_COLUMNS, by_position),
+        read_catalog_csv(spark, f"{folder}/{ARTISTS}", ARTIST_RAW_COLUMNS, by_position),
     )
+
+
+def published_batch(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """The latest publish as one load batch: its CSV rows read by position, tagged with the
+    publish run as ``batch_id`` and its time as ``exported_at``."""
+    record = current_publish(spark, out)
+    tracks, artists = read_published(spark, out, by_position=True)
+    tag = [F.lit(record["run"]).alias("batch_id"),
+           F.lit(record["published_at"]).cast("timestamp").alias("exported_at")]
+    return tracks.select("*", *tag), artists.select("*", *tag)

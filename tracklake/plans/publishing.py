@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.operators import cleaning as C
+from tracklake.operators import loading as L
 from tracklake.operators import publish as P
 from tracklake.schemas import ARTIST_RAW_COLUMNS, TRACK_COLUMNS, TRACK_RAW_COLUMNS
 from tracklake.session import source_key, work_dir
@@ -44,3 +45,13 @@ def archive_clean_publish(spark: SparkSession, base: str) -> DataFrame:
     artists = Z.scan_member_csv(archives, Z.ARTISTS_MEMBER, ARTIST_RAW_COLUMNS)
     out = work_dir(spark, "published_archives", source_key(base))
     return P.publish(spark, tracks, artists, out)
+
+
+def load_published_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Publish raw deliveries as CSV, then bulk-load the published folders into a fresh
+    key-checked catalog as one batch (read by position, typed, key-checked through
+    staging); returns the batch's outcome."""
+    out = work_dir(spark, "published_for_load", source_key(base))
+    P.publish(spark, D.raw_tracks(spark, base, False), D.raw_artists(spark, base, False), out)
+    tracks, artists = P.published_batch(spark, out)
+    return L.load_batches(spark, tracks, artists, work_dir(spark, "catalog_from_csv"))

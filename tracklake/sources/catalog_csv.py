@@ -43,12 +43,15 @@ def write_catalog_csv(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).csv(path)
 
 
-def read_catalog_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a catalog CSV folder with every column as text, columns named by the header.
+def read_catalog_csv(spark: SparkSession, path: str, columns: list[str],
+                     by_position: bool = False) -> DataFrame:
+    """Read a catalog CSV folder with every column as text.
 
-    ``columns`` gives the expected header; the reader enforces it.
+    By default the header must name ``columns`` (checked by the reader). With
+    ``by_position`` the header line is skipped and fields take the names in ``columns``
+    in order, as a positional bulk load does.
     """
     return (
-        spark.read.options(**READ_OPTIONS, enforceSchema="false")
+        spark.read.options(**READ_OPTIONS, enforceSchema="true" if by_position else "false")
         .schema(text_schema(columns)).csv(path)
     )
