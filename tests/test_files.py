@@ -93,3 +93,18 @@ def test_published_folders_load_by_position(spark, scratch):
     report = L.load_batches(spark, *P.published_batch(spark, f"{scratch}/pub"), f"{scratch}/cat")
     statuses = {r["status"]: list(r["reasons"]) for r in report.collect()}
     assert statuses["rejected"] == ["already_loaded", "duplicate_id"]
+
+
+def test_landed_zip_files_scan_like_the_archive_table(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/landing/2026-01-01")
+    rows = _archives(spark).collect()
+    for r in rows:
+        with open(f"{scratch}/landing/2026-01-01/{os.path.basename(r['path'])}", "wb") as fh:
+            fh.write(r["content"])
+    with open(f"{scratch}/landing/2026-01-01/readme.txt", "w") as fh:
+        fh.write("not an archive")
+    landed = Z.landed_archives(spark, f"{scratch}/landing/*")
+    assert landed.count() == 2
+    got = Z.scan_member_csv(landed, Z.TRACKS_MEMBER, TRACK_RAW_COLUMNS)
+    assert sorted(r["id"] for r in got.collect()) == ["t1", "t2"]

@@ -105,7 +105,12 @@ def orphan_catalog_credits(tracks: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def register_views(spark: SparkSession, tracks: DataFrame, artists: DataFrame) -> None:
-    """Make the three catalog reports queryable by name over the given tables."""
+    """Make the catalog tables and the three catalog reports queryable by name.
+
+    ``tracks`` and ``artists`` name the loaded tables; the reports are views over them.
+    """
+    tracks.createOrReplaceTempView("tracks")
+    artists.createOrReplaceTempView("artists")
     track_followers(tracks, artists).createOrReplaceTempView("track_followers")
     tracks_with_followers(tracks, artists).createOrReplaceTempView("tracks_with_followers")
     most_energetic_per_year(tracks).createOrReplaceTempView("most_energetic_per_year")
