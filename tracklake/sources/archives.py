@@ -67,8 +67,8 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(list_members, INVENTORY_SCHEMA)
 
 
-def _records(text: str, columns: list[str]) -> Iterator[list[str | None]]:
-    reader = csv.reader(io.StringIO(text, newline=""))
+def _records(lines: Iterator[str], columns: list[str]) -> Iterator[list[str | None]]:
+    reader = csv.reader(lines)
     header = next(reader, None)
     if header is None:
         return
@@ -106,14 +106,17 @@ def scan_member_csv(archives: DataFrame, member: str, columns: list[str]) -> Dat
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     if member not in zf.namelist():
                         continue
-                    text = zf.read(member).decode("utf-8-sig")
-                rows = []
-                for line, values in enumerate(_records(text, columns), start=1):
-                    rows.append(values + [path, line])
-                    if len(rows) >= BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=schema.fieldNames())
+                    # Decompress and parse as a stream: memory holds one output batch,
+                    # not the whole member.
+                    with zf.open(member) as raw:
+                        lines = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
                         rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=schema.fieldNames())
+                        for line, values in enumerate(_records(lines, columns), start=1):
+                            rows.append(values + [path, line])
+                            if len(rows) >= BATCH_ROWS:
+                                yield pd.DataFrame(rows, columns=schema.fieldNames())
+                                rows = []
+                        if rows:
+                            yield pd.DataFrame(rows, columns=schema.fieldNames())
 
     return archives.select("path", "content").mapInPandas(read_member, schema)
