@@ -11,6 +11,7 @@ cuts the growing lineage and lets a lost executor's work be recomputed from the
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,21 +71,25 @@ def hops_from(rows: DataFrame, source: DataFrame, max_rounds: int = 1000) -> Dat
     return visited
 
 
-def collaboration_rank(rows: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def collaboration_rank(rows: DataFrame, rounds: int = 20, damping: float = 0.85,
+                       checkpoint_every: int = 5) -> DataFrame:
     """Centrality of each artist: PageRank of a walk that moves artist -> row -> artist.
 
     From an artist the walk picks one of its rows uniformly, then one artist of that row;
     with probability ``1 - damping`` it jumps to a uniformly chosen artist. Artists credited
     on many rows shared with well-ranked artists rank high. Scores sum to 1.
+
+    A fixed number of steps needs no test between them, so ``checkpoint_every`` steps run as
+    one plan and only then is the score checkpointed, which keeps the lineage short.
     """
     rows = rows.checkpoint()
-    artists = rows.select("artist_id").distinct()
+    artists = rows.select("artist_id").distinct().checkpoint()
     n = artists.count()
     artist_deg = rows.groupBy("artist_id").agg(F.count(F.lit(1)).alias("a_deg"))
     row_deg = rows.groupBy("row").agg(F.count(F.lit(1)).alias("r_deg"))
     edges = rows.join(artist_deg, "artist_id").join(row_deg, "row").checkpoint()
     score = artists.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    for _ in range(rounds):
+    for step in range(1, rounds + 1):
         to_rows = (
             edges.join(score, "artist_id")
             .groupBy("row").agg(F.sum(F.col("score") / F.col("a_deg")).alias("mass"))
@@ -93,10 +98,13 @@ def collaboration_rank(rows: DataFrame, rounds: int = 20, damping: float = 0.85)
             edges.join(to_rows, "row")
             .groupBy("artist_id").agg(F.sum(F.col("mass") / F.col("r_deg")).alias("mass"))
         )
-        score = (
-            artists.join(back, "artist_id", "left")
-            .select("artist_id", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("mass", F.lit(0.0)))
-                    .alias("score"))
-            .checkpoint()
+        score = artists.join(back, "artist_id", "left").select(
+            "artist_id",
+            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("mass", F.lit(0.0))).alias("score"),
         )
+        if step % checkpoint_every == 0 or step == rounds:
+            # Cached first, so writing the checkpoint does not compute the steps again.
+            cached = score.persist(StorageLevel.MEMORY_AND_DISK)
+            score = cached.checkpoint()
+            cached.unpersist()
     return score
