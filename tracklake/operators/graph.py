@@ -16,6 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the cluster's checkpoint folder, computing it once.
+
+    An eager checkpoint runs its plan for the checkpoint write; caching first lets that
+    write read the cached blocks instead of running the plan again.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    result = cached.checkpoint()
+    cached.unpersist()
+    return result
+
+
 def credit_rows(clean: DataFrame) -> DataFrame:
     """Distinct ``(row, artist_id)`` for clean track rows.
 
@@ -33,16 +45,15 @@ def connected_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
     smallest label of its artists, an artist the smallest label of its rows. Every round is
     two joins and two partial-aggregated minima; it stops when no label changes.
     """
-    rows = rows.checkpoint()
-    labels = rows.select("artist_id").distinct().withColumn("label", F.col("artist_id")).checkpoint()
+    rows = _checkpointed(rows)
+    labels = _checkpointed(rows.select("artist_id").distinct().withColumn("label", F.col("artist_id")))
     for _ in range(max_rounds):
         row_label = rows.join(labels, "artist_id").groupBy("row").agg(F.min("label").alias("label"))
-        new = (
+        new = _checkpointed(
             rows.join(row_label, "row").groupBy("artist_id").agg(F.min("label").alias("new_label"))
             .join(labels, "artist_id")
             .select("artist_id", F.least("label", "new_label").alias("label"),
                     (F.col("new_label") < F.col("label")).alias("changed"))
-            .checkpoint()
         )
         labels = new.select("artist_id", "label")
         if new.filter("changed").limit(1).count() == 0:
@@ -53,20 +64,19 @@ def connected_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
 def hops_from(rows: DataFrame, source: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Fewest shared-row hops from the one-row ``source`` (column ``artist_id``) to every
     reachable artist, by breadth-first expansion through rows."""
-    rows = rows.checkpoint()
-    visited = source.select("artist_id", F.lit(0).alias("hops")).checkpoint()
+    rows = _checkpointed(rows)
+    visited = _checkpointed(source.select("artist_id", F.lit(0).alias("hops")))
     frontier = visited
     for depth in range(1, max_rounds + 1):
         reached_rows = rows.join(frontier.select("artist_id"), "artist_id", "left_semi").select("row").distinct()
-        nxt = (
+        nxt = _checkpointed(
             rows.join(reached_rows, "row", "left_semi").select("artist_id").distinct()
             .join(visited.select("artist_id"), "artist_id", "left_anti")
             .withColumn("hops", F.lit(depth))
-            .checkpoint()
         )
         if nxt.limit(1).count() == 0:
             break
-        visited = visited.unionByName(nxt).checkpoint()
+        visited = _checkpointed(visited.unionByName(nxt))
         frontier = nxt
     return visited
 
@@ -82,13 +92,13 @@ def collaboration_rank(rows: DataFrame, rounds: int = 20, damping: float = 0.85,
     A fixed number of steps needs no test between them, so ``checkpoint_every`` steps run as
     one plan and only then is the score checkpointed, which keeps the lineage short.
     """
-    rows = rows.checkpoint()
-    artists = rows.select("artist_id").distinct().checkpoint()
+    rows = _checkpointed(rows)
+    artists = _checkpointed(rows.select("artist_id").distinct())
     n = artists.count()
     artist_deg = rows.groupBy("artist_id").agg(F.count(F.lit(1)).alias("a_deg"))
     row_deg = rows.groupBy("row").agg(F.count(F.lit(1)).alias("r_deg"))
-    edges = rows.join(artist_deg, "artist_id").join(row_deg, "row").checkpoint()
-    score = artists.withColumn("score", F.lit(1.0 / n)).checkpoint()
+    edges = _checkpointed(rows.join(artist_deg, "artist_id").join(row_deg, "row"))
+    score = artists.withColumn("score", F.lit(1.0 / n))
     for step in range(1, rounds + 1):
         to_rows = (
             edges.join(score, "artist_id")
@@ -103,8 +113,5 @@ def collaboration_rank(rows: DataFrame, rounds: int = 20, damping: float = 0.85,
             (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("mass", F.lit(0.0))).alias("score"),
         )
         if step % checkpoint_every == 0 or step == rounds:
-            # Cached first, so writing the checkpoint does not compute the steps again.
-            cached = score.persist(StorageLevel.MEMORY_AND_DISK)
-            score = cached.checkpoint()
-            cached.unpersist()
+            score = _checkpointed(score)
     return score
