@@ -117,6 +117,7 @@ def value_violations(df: DataFrame, table: str, keep: list[str]) -> DataFrame:
     """
     return (
         with_typed_values(df, table, keep, report=True)
+        .filter(F.col("_bad"))
         .select(*keep, F.explode("_violations").alias("v"))
         .filter(F.col("v").isNotNull())
         .select(*keep, F.col("v.column_name").alias("column_name"), F.col("v.value").alias("value"))
