@@ -301,8 +301,11 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
     if batches.limit(1).count() == 0:
         return ledger(spark, root).select(*LEDGER_SCHEMA.fieldNames())
 
-    # 1. Stage: typed values plus conversion failures, forced by the write.
+    # 1. Stage: typed values plus conversion failures, forced by the write. The pending
+    # batch list is written first, so the steps below read it instead of re-deriving it
+    # from both export tables.
     staging = _path(root, "staging", run_id)
+    batches = _written(batches, _path(staging, "batches"))
     for table, exports in ((TRACKS, track_exports), (ARTISTS, artist_exports)):
         pending = exports.join(batches.select("batch_id"), "batch_id", "left_semi")
         with_typed_values(pending, table, ["batch_id"]).write.parquet(_path(staging, table))
