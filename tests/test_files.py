@@ -108,3 +108,23 @@ def test_landed_zip_files_scan_like_the_archive_table(spark, scratch):
     assert landed.count() == 2
     got = Z.scan_member_csv(landed, Z.TRACKS_MEMBER, TRACK_RAW_COLUMNS)
     assert sorted(r["id"] for r in got.collect()) == ["t1", "t2"]
+
+
+def test_delivery_csv_is_read_by_header_name(spark, scratch):
+    import random
+
+    from edge_rows import TRACK_HEADER, TRACK_ROWS
+    from helpers import raw_tracks_df
+
+    from tracklake.operators import cleaning as C
+    from tracklake.sources.catalog_csv import read_delivery_csv
+    expected = raw_tracks_df(spark, TRACK_ROWS, TRACK_HEADER)
+    shuffled = list(TRACK_RAW_COLUMNS)
+    random.Random(5).shuffle(shuffled)
+    write_catalog_csv(expected.select(*shuffled), f"{scratch}/tracks")
+    got = read_delivery_csv(spark, f"{scratch}/tracks", TRACK_RAW_COLUMNS)
+    assert got.columns == TRACK_RAW_COLUMNS
+    a, b = C.clean_tracks(got), C.clean_tracks(expected)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    partial = read_delivery_csv(spark, f"{scratch}/tracks", ["id", "not_there"])
+    assert partial.filter(F.col("not_there").isNotNull()).count() == 0

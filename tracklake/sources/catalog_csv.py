@@ -9,6 +9,7 @@ splits quoted line breaks), so every option is set explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.schemas import text_schema
 
@@ -55,3 +56,16 @@ def read_catalog_csv(spark: SparkSession, path: str, columns: list[str],
         spark.read.options(**READ_OPTIONS, enforceSchema="true" if by_position else "false")
         .schema(text_schema(columns)).csv(path)
     )
+
+
+def read_delivery_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read raw delivery CSV (files or folders) keyed by header: every field as text, the
+    wanted ``columns`` picked by name in any file order; a column the header lacks is NULL.
+
+    No schema is inferred, so values keep their spelling; quoted fields may span lines.
+    """
+    raw = spark.read.options(**READ_OPTIONS, inferSchema="false").csv(path)
+    present = set(raw.columns)
+    return raw.select(*[
+        (F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in columns
+    ])
