@@ -128,3 +128,12 @@ def test_delivery_csv_is_read_by_header_name(spark, scratch):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     partial = read_delivery_csv(spark, f"{scratch}/tracks", ["id", "not_there"])
     assert partial.filter(F.col("not_there").isNotNull()).count() == 0
+
+
+def test_zip_scan_keeps_very_long_fields(spark):
+    long_name = "x" * 300_000
+    row = ["t1", long_name] + TRACK_ROW[2:]
+    archive = _zip({"tracks.csv": _csv(TRACK_RAW_COLUMNS, [row])})
+    df = spark.createDataFrame([("z/long.zip", archive)], "path string, content binary")
+    got = Z.scan_member_csv(df, Z.TRACKS_MEMBER, TRACK_RAW_COLUMNS).select(F.length("name")).first()[0]
+    assert got == 300_000

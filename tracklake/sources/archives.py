@@ -68,6 +68,8 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
 
 
 def _records(lines: Iterator[str], columns: list[str]) -> Iterator[list[str | None]]:
+    # Whole fields are kept however long; the reader's default cap is 128 KiB.
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(lines)
     header = next(reader, None)
     if header is None:
