@@ -13,10 +13,12 @@ from tracklake.operators import views as V
 from tracklake.schemas import ARTIST_SQL_TYPES, TRACK_SQL_TYPES
 from tracklake.sources import delivered as D
 
-INT = re.compile(r"^\s*[+-]?\d+\s*$")
-DOUBLE = re.compile(r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$")
-NAN = re.compile(r"^\s*nan\s*$", re.I)
-INF = re.compile(r"^\s*([+-]?)infinity\s*$", re.I)
+# ASCII white space and digits, anchored at the very end of the text.
+_S = r"[ \t\n\x0b\x0c\r]*"
+INT = re.compile(rf"{_S}[+-]?[0-9]+{_S}\Z")
+DOUBLE = re.compile(rf"{_S}([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_S}\Z")
+NAN = re.compile(rf"{_S}nan{_S}\Z", re.I)
+INF = re.compile(rf"{_S}([+-]?)infinity{_S}\Z", re.I)
 WORDS = {"true": True, "t": True, "yes": True, "y": True, "1": True,
          "false": False, "f": False, "no": False, "n": False, "0": False}
 
@@ -30,7 +32,7 @@ def convert(text, sql_type):
     if sql_type == "int":
         if not INT.match(text):
             return False, None
-        v = int(text.strip())
+        v = int(text.strip(" \t\n\x0b\x0c\r"))
         return (-(2**31) <= v < 2**31), v
     if sql_type == "double":
         if NAN.match(text):
@@ -40,10 +42,10 @@ def convert(text, sql_type):
             return True, float("-inf") if m.group(1) == "-" else float("inf")
         if not DOUBLE.match(text):
             return False, None
-        v = float(text.strip())
+        v = float(text.strip(" \t\n\x0b\x0c\r"))
         return not math.isinf(v), v
     if sql_type == "boolean":
-        w = text.strip().lower()
+        w = text.strip(" \t\n\x0b\x0c\r").lower()
         return w in WORDS, WORDS.get(w)
     raise ValueError(sql_type)
 

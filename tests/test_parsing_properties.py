@@ -98,3 +98,28 @@ def test_number_reading_matches_rules(spark, values):
 def test_dates_and_names_match_rules(spark, values):
     assert _eval(spark, values, P.release_date) == [release_date(v) for v in values]
     assert _eval(spark, values, P.has_visible_char) == [visible(v) for v in values]
+
+
+# Invented fragments for typed conversion: numbers, words, signs and blanks.
+TYPED_PIECES = st.sampled_from([
+    "0", "1", "7", "42", "2147483647", "2147483648", "-", "+", ".", "e", "E", "5", "NaN", "nan",
+    "Infinity", "inf", "true", "False", "t", "YES", "n", "maybe", " ", "\t", "\n", "\u0085", " ", "١",
+])
+TYPED_TEXTS = st.one_of(st.none(), st.lists(TYPED_PIECES, max_size=5).map("".join))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(values=st.lists(TYPED_TEXTS, min_size=50, max_size=80))
+def test_typed_conversion_matches_rules(spark, values):
+    from test_loader_brute_force import convert as expected
+
+    from tracklake.functions.conversion import convert
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    for sql_type in ("int", "double", "boolean", "varchar(4)"):
+        value, ok = convert(F.col("s"), sql_type)
+        got = df.select(value.alias("v"), ok.alias("ok")).collect()
+        for v, row in zip(values, got):
+            want_ok, want_value = expected(v, sql_type)
+            assert row["ok"] == want_ok, (sql_type, v)
+            if want_ok and v is not None and sql_type != "varchar(4)":
+                assert _same_number(float(row["v"]), float(want_value)), (sql_type, v)

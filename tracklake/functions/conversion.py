@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^\s*([+-]?\d+)\s*$"
-DOUBLE_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
-NAN_PATTERN = r"^\s*(?i:nan)\s*$"
-INFINITY_PATTERN = r"^\s*[+-]?(?i:infinity)\s*$"
+INT_PATTERN = r"^\s*([+-]?\d+)\s*\z"
+DOUBLE_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*\z"
+NAN_PATTERN = r"^\s*(?i:nan)\s*\z"
+INFINITY_PATTERN = r"^\s*[+-]?(?i:infinity)\s*\z"
 
 # Boolean spellings the load accepts, compared in lower case.
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
@@ -48,7 +48,7 @@ def to_double(c: Column) -> tuple[Column, Column]:
 
 
 def to_boolean(c: Column) -> tuple[Column, Column]:
-    word = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    word = F.lower(F.regexp_replace(c, r"^\s+|\s+\z", ""))
     value = F.when(word.isin(TRUE_WORDS), F.lit(True)).when(word.isin(FALSE_WORDS), F.lit(False))
     return value, _ok(c, value)
 

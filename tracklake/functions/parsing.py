@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 WHITESPACE_CLASS = r"[\s\p{Z}\x{FEFF}]"
 
 # A plain decimal number with an optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # An id list after quote replacement: one JSON array with no brackets inside.
-ID_LIST_PATTERN = r"^[ \t\n\r]*\[[^\[\]]*\][ \t\n\r]*$"
+ID_LIST_PATTERN = r"^[ \t\n\r]*\[[^\[\]]*\][ \t\n\r]*\z"
 
 # Release dates: YYYY, YYYY-MM or YYYY-MM-DD.
-RELEASE_DATE_PATTERN = r"^\d{4}(-\d{2}(-\d{2})?)?$"
+RELEASE_DATE_PATTERN = r"^\d{4}(-\d{2}(-\d{2})?)?\z"
 
 # Danceability band edges: below LOW_EDGE is Low, up to MEDIUM_EDGE Medium, up to HIGH_EDGE High.
 LOW_EDGE, MEDIUM_EDGE, HIGH_EDGE = 0.5, 0.6, 1.0
@@ -32,7 +32,7 @@ MIN_DURATION_MS = 60000
 
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing white space (in the sense of ``WHITESPACE_CLASS``)."""
-    return F.regexp_replace(c, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.regexp_replace(c, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z", "")
 
 
 def has_visible_char(c: Column) -> Column:
@@ -128,7 +128,7 @@ def json_text(c: Column) -> Column:
     """Encode text as one JSON string literal, outer quotes included; NULL encodes as ``""``."""
     arr = lower_hex_escapes(F.to_json(F.array(F.coalesce(c, F.lit("")))))
     # The one-element JSON array without its brackets (DOTALL: U+2028 and U+0085 stay raw).
-    return F.regexp_extract(arr, r"(?s)^\[(.*)\]$", 1)
+    return F.regexp_extract(arr, r"(?s)^\[(.*)\]\z", 1)
 
 
 def split_id_text(c: Column) -> Column:

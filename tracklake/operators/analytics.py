@@ -95,9 +95,9 @@ def release_date_profile(clean: DataFrame) -> DataFrame:
     s = strip_whitespace(F.col("release_date"))
     valid = F.col("release_year").isNotNull()
     form = (
-        F.when(valid & s.rlike(r"^\d{4}$"), F.lit("year"))
-        .when(valid & s.rlike(r"^\d{4}-\d{2}$"), F.lit("year_month"))
-        .when(valid & s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.lit("full_date"))
+        F.when(valid & s.rlike(r"^\d{4}\z"), F.lit("year"))
+        .when(valid & s.rlike(r"^\d{4}-\d{2}\z"), F.lit("year_month"))
+        .when(valid & s.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.lit("full_date"))
         .otherwise(F.lit("invalid"))
     )
     decade = F.when(form != "invalid", F.col("release_year") - F.col("release_year") % 10)

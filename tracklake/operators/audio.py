@@ -49,7 +49,7 @@ def popularity_examples(latest_raw: DataFrame) -> DataFrame:
 
 def is_held_out(id_col: str = "id") -> F.Column:
     """Held-out examples: ids whose last character is a digit."""
-    return F.col(id_col).rlike(r"[0-9]$")
+    return F.col(id_col).rlike(r"[0-9]\z")
 
 
 def popularity_model(examples: DataFrame) -> DataFrame:
