@@ -123,3 +123,40 @@ def test_typed_conversion_matches_rules(spark, values):
             assert row["ok"] == want_ok, (sql_type, v)
             if want_ok and v is not None and sql_type != "varchar(4)":
                 assert _same_number(float(row["v"]), float(want_value)), (sql_type, v)
+
+
+# Invented fragments of credited-id lists: quotes, brackets, commas, escapes and junk.
+LIST_PIECES = st.sampled_from([
+    "[", "]", "'a'", "'b c'", '"d"', "'", '"', ",", ", ", " ", "\t", "\n", "x", "\\", "\\n", "\\u0041",
+    "5", "null", "[]", "''", "é",
+])
+LIST_TEXTS = st.one_of(st.none(), st.lists(LIST_PIECES, max_size=7).map("".join))
+LIST_GUARD = re.compile(r"[ \t\n\r]*\[[^\[\]]*\][ \t\n\r]*\Z")
+
+
+def parse_list(text):
+    """The id-list rule: quotes swapped, one flat JSON array, strings (or plain numbers) inside."""
+    import json
+    if text is None:
+        return None
+    s = text.replace("'", '"')
+    if not LIST_GUARD.match(s):
+        return None
+
+    def reject(_):
+        raise ValueError("not JSON")
+
+    try:
+        value = json.loads(s, parse_constant=reject)
+    except ValueError:
+        return None
+    if not isinstance(value, list):
+        return None
+    return [v if isinstance(v, str) or v is None else json.dumps(v) for v in value]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(values=st.lists(LIST_TEXTS, min_size=50, max_size=80))
+def test_id_lists_parse_as_strict_json(spark, values):
+    got = _eval(spark, values, P.parse_id_list)
+    assert [(v, g) for v, g in zip(values, got)] == [(v, parse_list(v)) for v in values]
