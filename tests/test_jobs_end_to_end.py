@@ -82,3 +82,24 @@ def test_publish_folders_read_back_as_their_rows(spark, data_dir, scratch):
     assert counts == {"tracks": want_t.count(), "artists": want_a.count()}
     assert tracks.exceptAll(want_t).count() == 0 and want_t.exceptAll(tracks).count() == 0
     assert artists.exceptAll(want_a).count() == 0 and want_a.exceptAll(artists).count() == 0
+
+
+def test_archive_stream_over_many_files_publishes_like_batch(spark, data_dir, scratch):
+    from tracklake.operators import cleaning as C
+    from tracklake.schemas import ARTIST_RAW_COLUMNS, TRACK_RAW_COLUMNS
+    from tracklake.sources import archives as Z
+    from tracklake.streaming import jobs as J
+    base = os.path.join(data_dir, "sf0.1")
+    archives = D.archive_files(spark, base)
+    archives.repartition(4, F.rand(3)).write.parquet(f"{scratch}/landing")
+    counts = J.archive_ingest(spark, f"{scratch}/landing", f"{scratch}/ingest", files_per_trigger=1)
+    tracks, artists = J.archive_published(spark, f"{scratch}/ingest")
+    clean = C.clean_tracks(Z.scan_member_csv(archives, Z.TRACKS_MEMBER, TRACK_RAW_COLUMNS).select(*TRACK_RAW_COLUMNS))
+    want_t = C.published_form(clean)
+    want_a = C.kept_artists(Z.scan_member_csv(archives, Z.ARTISTS_MEMBER, ARTIST_RAW_COLUMNS), clean)
+    assert tracks.exceptAll(want_t).count() == 0 and want_t.exceptAll(tracks).count() == 0
+    assert artists.exceptAll(want_a).count() == 0 and want_a.exceptAll(artists).count() == 0
+    assert {r["dataset"]: r["rows"] for r in counts.collect()} == {
+        "tracks": want_t.count(), "artists": want_a.count()}
+    epochs = len(J.commits.committed_folders(spark, f"{scratch}/ingest/counts"))
+    assert epochs >= 4

@@ -44,7 +44,7 @@ def write_catalog_csv(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).csv(path)
 
 
-def read_catalog_csv(spark: SparkSession, path: str, columns: list[str],
+def read_catalog_csv(spark: SparkSession, path: str | list[str], columns: list[str],
                      by_position: bool = False) -> DataFrame:
     """Read a catalog CSV folder with every column as text.
 

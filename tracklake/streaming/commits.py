@@ -10,6 +10,7 @@ seen. Nothing is deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def commit(df: DataFrame, root: str, epoch: int) -> str:
-    """Write ``df`` as the output of ``epoch`` and commit it; returns the folder."""
+def commit(df: DataFrame, root: str, epoch: int,
+           write: Callable[[DataFrame, str], None] | None = None) -> str:
+    """Write ``df`` as the output of ``epoch`` and commit it; returns the folder.
+
+    ``write`` writes the data to a folder (Parquet when not given).
+    """
     root = root.rstrip("/")
     folder = f"{root}/data/epoch={epoch}/attempt={uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    if write is None:
+        df.write.parquet(folder)
+    else:
+        write(df, folder)
     spark = df.sparkSession
     (spark.createDataFrame([(epoch, folder)], "epoch long, folder string")
      .withColumn("committed_at", F.current_timestamp())
@@ -65,3 +73,11 @@ def read_since(spark: SparkSession, root: str, schema: T.StructType, after_epoch
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
+
+
+def read_before(spark: SparkSession, root: str, schema: T.StructType, epoch: int) -> DataFrame:
+    """Union of the committed outputs of epochs before ``epoch``."""
+    folders = [f for e, f in committed_folders(spark, root) if e < epoch]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

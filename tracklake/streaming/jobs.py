@@ -8,13 +8,12 @@ the same queries run with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklake.operators import cleaning as C
 from tracklake.operators import dedup as DD
-from tracklake.operators import publish as P
 from tracklake.schemas import (
     ARTIST_RAW_COLUMNS,
     DELIVERY_COLUMNS,
@@ -22,6 +21,7 @@ from tracklake.schemas import (
     TRACK_RAW_COLUMNS,
 )
 from tracklake.sources import archives as Z
+from tracklake.sources.catalog_csv import read_catalog_csv, write_catalog_csv
 from tracklake.streaming import commits
 
 DELIVERY_SCHEMA_TRACKS = T.StructType(
@@ -184,28 +184,74 @@ ARCHIVE_SCHEMA = T.StructType([
 ])
 
 
-def archive_ingest(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Pick up landed archives, add their records to the raw store, republish everything.
+def archive_ingest(spark: SparkSession, source: str, out: str,
+                   files_per_trigger: int | None = None) -> DataFrame:
+    """Pick up landed archives and publish their contents incrementally.
 
-    Each micro-batch skips archives already in the committed raw store, scans the rest,
-    commits their records, then publishes the cleaned tracks and kept artists over all
-    records read so far. Returns the latest publish's ``(dataset, rows)``.
+    Each micro-batch reads only archives no earlier epoch read (a replayed epoch redoes its
+    own work), commits their raw records, and publishes as its own committed part:
+
+    * the clean form of its new tracks (clean rows never change once published);
+    * the artist rows that become kept: new rows whose id any track read so far credits,
+      and earlier rows whose id a new track credits for the first time. The set of credited
+      ids grows with each epoch and is committed too, so no epoch rescans earlier tracks.
+
+    The published folders are the union of the committed parts; returns the total
+    ``(dataset, rows)`` over all epochs. Work per micro-batch follows its new archives, plus
+    one pass over earlier artist rows for newly credited ids.
     """
-    raw_root = {"tracks": f"{out}/raw_tracks", "artists": f"{out}/raw_artists"}
+    roots = {name: f"{out}/{name}" for name in (
+        "raw_tracks", "raw_artists", "credited", "published_tracks", "published_artists", "counts")}
     track_schema = Z.member_schema(TRACK_RAW_COLUMNS)
     artist_schema = Z.member_schema(ARTIST_RAW_COLUMNS)
+    credited_schema = T.StructType([T.StructField("artist_id", T.StringType())])
+
+    def committed(df: DataFrame, name: str, epoch: int, schema: T.StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(commits.commit(df, roots[name], epoch))
+
+    def published(df: DataFrame, name: str, epoch: int) -> int:
+        obs = Observation(f"{name}_{epoch}")
+        commits.commit(df.observe(obs, F.count(F.lit(1)).alias("rows")), roots[name], epoch,
+                       write=write_catalog_csv)
+        return int(obs.get["rows"])
 
     def ingest(batch: DataFrame, epoch: int) -> None:
-        seen = commits.read_all(spark, raw_root["tracks"], track_schema).select(
+        seen = commits.read_before(spark, roots["raw_tracks"], track_schema, epoch).select(
             F.col("archive").alias("path")).distinct()
         fresh = batch.join(seen, "path", "left_anti")
-        commits.commit(Z.scan_member_csv(fresh, Z.TRACKS_MEMBER, TRACK_RAW_COLUMNS), raw_root["tracks"], epoch)
-        commits.commit(Z.scan_member_csv(fresh, Z.ARTISTS_MEMBER, ARTIST_RAW_COLUMNS), raw_root["artists"], epoch)
-        tracks = commits.read_all(spark, raw_root["tracks"], track_schema)
-        artists = commits.read_all(spark, raw_root["artists"], artist_schema)
-        counts = P.publish(spark, tracks, artists, f"{out}/published")
-        commits.commit(counts, f"{out}/counts", epoch)
-
-    stream = spark.readStream.schema(ARCHIVE_SCHEMA).parquet(source)
+        new_tracks = committed(Z.scan_member_csv(fresh, Z.TRACKS_MEMBER, TRACK_RAW_COLUMNS),
+                               "raw_tracks", epoch, track_schema)
+        new_artists = committed(Z.scan_member_csv(fresh, Z.ARTISTS_MEMBER, ARTIST_RAW_COLUMNS),
+                                "raw_artists", epoch, artist_schema)
+        clean_new = C.clean_tracks(new_tracks.select(*TRACK_RAW_COLUMNS))
+        credited_before = commits.read_before(spark, roots["credited"], credited_schema, epoch)
+        newly_credited = committed(
+            C.credited_artist_ids(clean_new).join(credited_before, "artist_id", "left_anti"),
+            "credited", epoch, credited_schema)
+        credited_now = credited_before.unionByName(newly_credited)
+        old_artists = commits.read_before(spark, roots["raw_artists"], artist_schema, epoch)
+        kept_new = (
+            new_artists.join(credited_now, F.col("id") == F.col("artist_id"), "left_semi")
+            .unionByName(old_artists.join(newly_credited, F.col("id") == F.col("artist_id"), "left_semi"))
+            .select(*ARTIST_RAW_COLUMNS)
+        )
+        n_tracks = published(C.published_form(clean_new), "published_tracks", epoch)
+        n_artists = published(kept_new, "published_artists", epoch)
+        counts = spark.createDataFrame([("tracks", n_tracks), ("artists", n_artists)],
+                                       "dataset string, rows bigint")
+        commits.commit(counts, roots["counts"], epoch)
+
+    stream = delivery_stream(spark, source, ARCHIVE_SCHEMA, files_per_trigger)
     _run(stream.writeStream.foreachBatch(ingest), f"{out}/_checkpoint")
-    return commits.read_latest(spark, f"{out}/counts", T._parse_datatype_string("dataset string, rows bigint"))
+    counts = commits.read_all(spark, roots["counts"], T._parse_datatype_string("dataset string, rows bigint"))
+    return counts.groupBy("dataset").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+
+def archive_published(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """The tracks and artists published by ``archive_ingest`` so far (all committed parts)."""
+    parts = []
+    for name, columns in (("published_tracks", TRACK_COLUMNS), ("published_artists", ARTIST_RAW_COLUMNS)):
+        folders = [f for _, f in commits.committed_folders(spark, f"{out}/{name}")]
+        parts.append(read_catalog_csv(spark, folders, columns) if folders
+                     else spark.createDataFrame([], ", ".join(f"{c} string" for c in columns)))
+    return parts[0], parts[1]
