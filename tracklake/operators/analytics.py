@@ -58,9 +58,10 @@ def collaboration_pairs(clean: DataFrame) -> DataFrame:
     """Unordered pairs of distinct artists sharing a track id, with the number of shared tracks.
 
     A track id's artists are the union of its rows' lists. Repeats collapse in a distinct
-    on ``(track, artist)`` first; pairs are then generated from each track's sorted artist
-    set with array functions, so no join multiplies rows and every pair is counted once per
-    track.
+    on ``(track, artist)`` first; each track's sorted artist set then yields its pairs by
+    exploding every artist with its position and, for each, the slice of artists after it
+    (built-in array functions, no lambdas), so every pair is counted once per track and no
+    join multiplies rows.
     """
     per_track = (
         credits_with_track(clean.filter(F.col("id").isNotNull())).select("track_id", "artist_id")
@@ -68,17 +69,10 @@ def collaboration_pairs(clean: DataFrame) -> DataFrame:
         .groupBy("track_id").agg(F.array_sort(F.collect_list("artist_id")).alias("a"))
         .filter(F.size("a") > 1)
     )
-    pairs = F.flatten(F.transform(
-        "a",
-        lambda x, i: F.transform(
-            F.slice("a", i + 2, F.size("a")),
-            lambda y: F.struct(x.alias("artist_a"), y.alias("artist_b")),
-        ),
-    ))
     return (
-        per_track.select(F.explode(pairs).alias("p"))
-        .groupBy(F.col("p.artist_a").alias("artist_a"), F.col("p.artist_b").alias("artist_b"))
-        .agg(F.count(F.lit(1)).alias("tracks"))
+        per_track.select("a", F.posexplode("a").alias("i", "artist_a"))
+        .select("artist_a", F.explode(F.slice("a", F.col("i") + 2, F.size("a"))).alias("artist_b"))
+        .groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("tracks"))
     )
 
 
