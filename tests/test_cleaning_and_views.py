@@ -117,3 +117,11 @@ def test_json_text_matches_standard_encoding(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(json_text(F.col("s"))).collect()]
     assert got == [json.dumps(t, ensure_ascii=False) for t in texts]
+
+
+def test_split_id_text_is_a_text_split(spark):
+    from tracklake.functions.parsing import split_id_text
+    texts = ['["a","b"]', "[]", None, '["a", "b"]', '["a","a"]']
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(split_id_text(F.col("s"))).collect()]
+    assert got == [["a", "b"], [""], None, ["a", ' "b'], ["a", "a"]]

@@ -131,10 +131,19 @@ def json_text(c: Column) -> Column:
     return F.regexp_extract(arr, r"(?s)^\[(.*)\]\z", 1)
 
 
+def id_text_pieces(c: Column) -> Column:
+    """Pieces of a published id list: brackets deleted, split at commas (quotes kept)."""
+    return F.split(F.regexp_replace(c, r"[\[\]]", ""), ",")
+
+
+def trim_quotes(piece: Column) -> Column:
+    """A credit from one piece: double quotes trimmed from both ends."""
+    return F.btrim(piece, F.lit('"'))
+
+
 def split_id_text(c: Column) -> Column:
     """Credits of a published id list: delete brackets, split at commas, trim double quotes.
 
     This is a text split, not a JSON parse: ``[]`` gives one empty piece and NULL gives NULL.
     """
-    pieces = F.split(F.regexp_replace(c, r"[\[\]]", ""), ",")
-    return F.transform(pieces, lambda x: F.btrim(x, F.lit('"')))
+    return F.transform(id_text_pieces(c), trim_quotes)

@@ -17,17 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tracklake.functions.parsing import split_id_text
+from tracklake.functions.parsing import id_text_pieces, trim_quotes
 from tracklake.schemas import TRACK_COLUMNS
 
 VIEW_NAMES = ("track_followers", "tracks_with_followers", "most_energetic_per_year")
 
 
 def catalog_credits(tracks: DataFrame) -> DataFrame:
-    """One row per credit piece of each loaded track: ``(track_id, artist_id)``, repeats kept."""
+    """One row per credit piece of each loaded track: ``(track_id, artist_id)``, repeats kept.
+
+    The pieces are exploded first and trimmed one by one, which keeps the trim in generated
+    code (``split_id_text`` gives the same credits as an array).
+    """
     return tracks.select(
-        F.col("id").alias("track_id"), F.explode(split_id_text(F.col("id_artists"))).alias("artist_id")
-    )
+        F.col("id").alias("track_id"), F.explode(id_text_pieces(F.col("id_artists"))).alias("piece")
+    ).select("track_id", trim_quotes(F.col("piece")).alias("artist_id"))
 
 
 def matched_credits(tracks: DataFrame, artists: DataFrame) -> DataFrame:
