@@ -402,12 +402,12 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
             F.col("track_rows").cast("bigint").alias("track_rows"),
             F.col("artist_rows").cast("bigint").alias("artist_rows"),
             F.when(F.col("status") == LOADED, F.array().cast("array<string>")).otherwise(
-                F.array_sort(F.filter(F.array(
+                F.array_sort(F.array_compact(F.array(
                     _reason_if(F.col("bad_value"), BAD_VALUE),
                     _reason_if(F.col("null_id"), NULL_ID),
                     _reason_if(F.col("duplicate_id"), DUPLICATE_ID),
                     _reason_if(F.coalesce(F.col("_already"), F.lit(False)), ALREADY_LOADED),
-                ), lambda r: r.isNotNull()))
+                )))
             ).alias("reasons"),
         )
     )
