@@ -160,3 +160,14 @@ def parse_list(text):
 def test_id_lists_parse_as_strict_json(spark, values):
     got = _eval(spark, values, P.parse_id_list)
     assert [(v, g) for v, g in zip(values, got)] == [(v, parse_list(v)) for v in values]
+
+
+ANY_TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(values=st.lists(st.one_of(st.none(), ANY_TEXT), min_size=50, max_size=80))
+def test_json_text_matches_a_standard_encoder(spark, values):
+    import json
+    got = _eval(spark, values, P.json_text)
+    assert got == [json.dumps(v if v is not None else "", ensure_ascii=False) for v in values]
