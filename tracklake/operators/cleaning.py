@@ -26,7 +26,7 @@ def rejection_reason(name: Column, duration_ms: Column, ids: Column) -> Column:
     )
 
 
-def with_cleaning_verdict(raw: DataFrame) -> DataFrame:
+def with_cleaning_outcome(raw: DataFrame) -> DataFrame:
     """Add ``_ids`` (the parsed id list) and ``_reason`` (first failed test or NULL).
 
     The id list is parsed in its own projection and read twice after it (test and value),
@@ -72,13 +72,13 @@ def clean_tracks(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     band), and gain ``release_year``, ``release_month`` and ``release_day``. Columns named
     in ``keep`` (for example delivery columns) are carried along at the end.
     """
-    checked = with_cleaning_verdict(raw)
+    checked = with_cleaning_outcome(raw)
     return to_clean_form(checked.filter(F.col("_reason").isNull()), keep)
 
 
 def cleaning_rejects(raw: DataFrame) -> DataFrame:
     """Quarantine: every raw row the cleaning drops, with the first rule it fails."""
-    checked = with_cleaning_verdict(raw)
+    checked = with_cleaning_outcome(raw)
     return checked.filter(F.col("_reason").isNotNull()).select(
         "id", "source_file", "received_at", F.col("_reason").alias("reason")
     )
@@ -88,10 +88,10 @@ def quarantine(raw: DataFrame, clean_path: str, rejects_path: str,
                keep: list[str] | None = None) -> None:
     """Write the clean rows and the rejected rows (with reasons) to separate Parquet folders.
 
-    Both come from one verdict per row: the checked rows are kept (memory, spilling to
+    Both come from one outcome per row: the checked rows are kept (memory, spilling to
     disk) for the two writes, so the raw text is parsed once.
     """
-    checked = with_cleaning_verdict(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = with_cleaning_outcome(raw).persist(StorageLevel.MEMORY_AND_DISK)
     to_clean_form(checked.filter(F.col("_reason").isNull()), keep).write.parquet(clean_path)
     checked.filter(F.col("_reason").isNotNull()).select(
         "id", "source_file", "received_at", F.col("_reason").alias("reason")

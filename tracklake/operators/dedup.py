@@ -55,7 +55,7 @@ def latest_track_followers(raw_tracks: DataFrame, raw_artists: DataFrame) -> Dat
     Tracks whose latest version fails cleaning are absent; credits are the parsed list's
     elements, repeats kept; followers are read as numbers (NULL when not numeric).
     """
-    tracks = C.with_cleaning_verdict(latest_track_versions(raw_tracks)).filter(F.col("_reason").isNull())
+    tracks = C.with_cleaning_outcome(latest_track_versions(raw_tracks)).filter(F.col("_reason").isNull())
     credits = tracks.select(F.col("id").alias("track_id"), F.explode("_ids").alias("artist_id"))
     followers, _ = to_double(F.col("followers"))
     artists = latest_artist_versions(raw_artists).select(

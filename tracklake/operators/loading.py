@@ -258,7 +258,7 @@ def _resolve(spark: SparkSession, candidates: DataFrame, members: DataFrame,
             F.min(F.when(F.col("status") == LOADED, F.col("ord"))).alias("first_loaded"),
             F.min(F.when(F.col("status") == UNDECIDED, F.col("ord"))).alias("first_undecided"),
         )
-        verdict = (
+        decision = (
             s.filter(F.col("status") == UNDECIDED).join(per_id, ["tbl", "id"])
             .groupBy("batch_id").agg(
                 F.max(F.coalesce(F.col("first_loaded") < F.col("ord"), F.lit(False))).alias("blocked"),
@@ -266,7 +266,7 @@ def _resolve(spark: SparkSession, candidates: DataFrame, members: DataFrame,
             )
         )
         status = (
-            status.join(verdict, "batch_id", "left")
+            status.join(decision, "batch_id", "left")
             .select(
                 "batch_id",
                 F.when(F.col("status") != UNDECIDED, F.col("status"))

@@ -36,7 +36,7 @@ WITH raw AS (
                                               WHEN 7 THEN date_trim || '-01' ELSE date_trim END AS DATE)
          END AS rdate
   FROM raw
-), verdict AS (
+), checked AS (
   SELECT *,
     CASE WHEN NOT coalesce(regexp_matches(name, '[^\s\x0B\p{{Z}}\x{{FEFF}}]'), false) THEN 'blank_name'
          WHEN d_num < 60000 THEN 'short_duration'
@@ -49,7 +49,7 @@ WITH raw AS (
     CAST(year(rdate) AS INTEGER) AS release_year,
     CAST(month(rdate) AS INTEGER) AS release_month,
     CAST(day(rdate) AS INTEGER) AS release_day
-  FROM verdict WHERE reason IS NULL
+  FROM checked WHERE reason IS NULL
 ), credits AS (
   SELECT row_no, id AS track_id, release_year, unnest(id_artists) AS artist_id,
          generate_subscripts(id_artists, 1) AS position
@@ -58,7 +58,7 @@ WITH raw AS (
 """
 
 CLEANING_REJECTS_SQL = CLEAN_TRACKS_CTE + """
-SELECT id, source_file, received_at, reason FROM verdict WHERE reason IS NOT NULL
+SELECT id, source_file, received_at, reason FROM checked WHERE reason IS NOT NULL
 """
 
 CREDITED_ARTIST_IDS_SQL = CLEAN_TRACKS_CTE + """
