@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm import hilbert_sharding, quality_rules
+from tracklake.llm import hilbert_sharding, language_id, quality_rules, toxicity
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -24,3 +24,26 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve_index",
     )
+
+
+def _fold(folds: int):
+    """The document's fold, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, base, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    profiles = language_id.language_profiles(docs.where(~held_out))
+    found = language_id.identify_languages(docs, profiles)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    docs, labels = table(spark, base, "documents"), table(spark, base, "labels")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    found = toxicity.score_toxicity(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
