@@ -25,9 +25,10 @@ from tracklake.llm.text_blocks import text_blocks, word_spans
 
 # Labelled documents of each class that the word weights are learned from, at most.
 FIT_ROWS = 6_000
-# A word's toxic share is drawn to the average by so many documents without evidence: a few,
-# and one for every hundred toxic ones, as more documents hold more chance words.
-PRIOR_ROWS, PRIOR_PART = 4, 0.01
+# A telling word must newly explain so many toxic documents, and this part of all toxic ones.
+LEAST_DOCS, LEAST_PART = 3, 0.003
+# A word in so many toxic documents is no chance and tells by itself, if it is rarely clean.
+COMMON_DOCS, COMMON_PART, RARELY = 12, 0.025, 0.05
 # Word beginnings, in characters.
 STEMS = range(4, 8)
 
@@ -187,9 +188,18 @@ def restored_texts(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, kno
     return out
 
 
+def word_features(text: str) -> set[str]:
+    """The words of a restored text, each with a space after it, and their beginnings."""
+    words = set(re.findall(r"[^\W\d_]+", text))
+    found = {w + " " for w in words}
+    for size in STEMS:
+        found.update(w[:size] for w in words if len(w) >= size)
+    return found
+
+
 @dataclass
 class ToxicityModel:
-    """``shares`` gives the toxic share of documents with a word beginning, or with a whole
+    """``shares`` gives the toxic share of documents with a telling word beginning, or whole
     word (ending in a space); ``usual`` is the share among all labelled documents."""
 
     characters: np.ndarray
@@ -197,6 +207,36 @@ class ToxicityModel:
     usual: float
 
 
+def choose_telling(candidates: list[tuple[str, float, float]], toxic_docs: list[list[str]], weight: float) -> dict[str, float]:
+    """A small set of features that explains the toxic documents, with their toxic shares.
+
+    ``candidates`` holds each feature with its toxic and clean documents, ``toxic_docs`` the
+    candidates in every toxic document. The feature that settles most documents that no chosen
+    one has explained, less the clean ones it would accuse, is taken until too few are left.
+    Words that toxic documents share by chance or by being copies thus find nothing to explain.
+    Words common among toxic documents are taken in any case.
+    """
+    names = [name for name, _, _ in candidates]
+    number = {name: i for i, name in enumerate(names)}
+    has = np.zeros((len(toxic_docs), len(names)), bool)
+    for row, found in zip(has, toxic_docs):
+        row[[number[f] for f in found]] = True
+    clean = np.array([c for _, _, c in candidates])
+    left, chosen = has.sum(axis=0), {}
+    least = max(LEAST_DOCS, LEAST_PART * len(toxic_docs))
+    while len(names):
+        best = int(np.argmax(left * weight - clean))
+        if left[best] < least or left[best] * weight <= clean[best]:
+            break
+        _, t, c = candidates[best]
+        chosen[names[best]] = (t + 1) / (t + c + 2)
+        explained = has[:, best].copy()
+        left = left - has[explained].sum(axis=0)
+        has[explained] = False
+    common = max(COMMON_DOCS * weight, COMMON_PART * len(toxic_docs) * weight)
+    return {f: (t + 1) / (t + c + 2) for f, t, c in candidates if t >= common and c <= RARELY * t} | chosen
+
+
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
@@ -220,11 +260,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Toxicit
         for batch, data, offsets in text_blocks(batches):
             kinds = batch.column("toxic").to_pylist()
             for kind, text in zip(kinds, restored_texts(data, offsets, characters, readings)):
-                words = set(re.findall(r"[^\W\d_]+", text))
-                found = {w + " " for w in words}
-                for size in STEMS:
-                    found.update(w[:size] for w in words if len(w) >= size)
-                counts[kind].update(found)
+                counts[kind].update(word_features(text))
         for kind, found in enumerate(counts):
             yield pa.RecordBatch.from_pydict({
                 "feature": pa.array(found.keys(), pa.string()), "toxic": pa.array([kind] * len(found), pa.int64()), "n": pa.array(found.values(), pa.int64()),
@@ -237,15 +273,22 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Toxicit
         F.sum(F.when(F.col("toxic") == 1, F.col("n") * weight[1]).otherwise(0)),
         F.sum(F.col("n") * F.when(F.col("toxic") == 1, weight[1]).otherwise(weight[0])),
     )
-    usual = toxic / (toxic + clean)
-    prior = PRIOR_ROWS + PRIOR_PART * toxic
-    share = (F.col("t") + prior * usual) / (F.col("a") + prior)
-    rows = (
-        texts.mapInArrow(count, "feature string, toxic long, n long").groupBy("feature")
-        .agg(n_toxic.alias("t"), n_all.alias("a")).where("t >= 4 AND 2 * t > a")
-        .select("feature", share.alias("share")).where(F.col("share") >= 0.4).collect()
+    candidates = sorted(
+        (r.feature, r.t, r.a - r.t)
+        for r in texts.mapInArrow(count, "feature string, toxic long, n long").groupBy("feature")
+        .agg(n_toxic.alias("t"), n_all.alias("a")).where((F.col("t") >= LEAST_DOCS) & (F.col("t") >= LEAST_PART * toxic) & (2 * F.col("t") > F.col("a")))
+        .collect()
     )
-    return ToxicityModel(characters, {r.feature: r.share for r in rows}, usual)
+    wanted = {f for f, _, _ in candidates}
+
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        readings: dict[str, str] = {}
+        for _, data, offsets in text_blocks(batches):
+            found = [sorted(word_features(t) & wanted) for t in restored_texts(data, offsets, characters, readings)]
+            yield pa.RecordBatch.from_pydict({"found": pa.array(found, pa.list_(pa.string()))})
+
+    toxic_docs = [r.found for r in texts.where("toxic = 1").select("text").mapInArrow(present, "found array<string>").collect()]
+    return ToxicityModel(characters, choose_telling(candidates, toxic_docs, weight[1]), toxic / (toxic + clean))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
