@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm import hilbert_sharding, language_id, quality_rules, toxicity
+from tracklake.llm import (
+    decontamination,
+    hilbert_sharding,
+    language_id,
+    personal_data,
+    quality_rules,
+    sentencepiece_codec,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def piece_model() -> str:
+    """The SentencePiece model of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality measurements, failed rules and the verdict for every document."""
     return quality_rules.quality_verdicts(table(spark, base, "documents"))
@@ -47,3 +62,18 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(~held_out))
     found = toxicity.score_toxicity(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Every document as SentencePiece ids, with a check that they decode to its text."""
+    return sentencepiece_codec.encode_texts(table(spark, base, "documents"), piece_model())
+
+
+def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with where and which."""
+    return decontamination.find_passages(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: pattern spans by kind, and all spans."""
+    return personal_data.digest(personal_data.find_personal_data(table(spark, base, "documents")))
