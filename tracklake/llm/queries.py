@@ -11,6 +11,7 @@ from tracklake.llm import (
     decontamination,
     hilbert_sharding,
     language_id,
+    ngram_join,
     personal_data,
     quality_rules,
     sentencepiece_codec,
@@ -77,3 +78,8 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Personal data in every document: pattern spans by kind, and all spans."""
     return personal_data.digest(personal_data.find_personal_data(table(spark, base, "documents")))
+
+
+def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return ngram_join.similar_groups(table(spark, base, "documents"))
