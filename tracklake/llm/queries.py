@@ -14,6 +14,7 @@ from tracklake.llm import (
     ngram_join,
     personal_data,
     quality_rules,
+    repeated_text,
     sentencepiece_codec,
     toxicity,
 )
@@ -83,3 +84,8 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return ngram_join.similar_groups(table(spark, base, "documents"))
+
+
+def document_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document once strings that occur earlier are removed."""
+    return repeated_text.digest(repeated_text.remove_repeats(table(spark, base, "documents")))

@@ -291,6 +291,31 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Toxicit
     return ToxicityModel(characters, choose_telling(candidates, toxic_docs, weight[1]), toxic / (toxic + clean))
 
 
+def _scorer(model: ToxicityModel):
+    """A function from a block of texts to their scores."""
+    stems = ahocorasick.Automaton()
+    for feature, share in model.shares.items():
+        stem = feature.rstrip()
+        stems.add_word(stem, max((feature, share), stems.get(stem, ("", 0.0)), key=lambda x: x[1]))
+    stems.make_automaton()
+    readings: dict[str, str] = {}
+
+    def score(data: np.ndarray, offsets: np.ndarray) -> list[float]:
+        scores = []
+        for text in restored_texts(data, offsets, model.characters, readings):
+            best = model.usual / 2
+            for end, (feature, share) in stems.iter(text) if model.shares else ():
+                if share > best:
+                    begin = end + 1 - len(feature.rstrip())
+                    starts = begin == 0 or not text[begin - 1].isalpha()
+                    if starts and (feature[-1] != " " or end + 1 == len(text) or not text[end + 1].isalpha()):
+                        best = share
+            scores.append(best)
+        return scores
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for every row of ``docs`` (``doc_id, text``).
 
@@ -299,23 +324,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stems = ahocorasick.Automaton()
-        for feature, share in model.shares.items():
-            stems.add_word(feature.rstrip(), max((feature, share), stems.get(feature.rstrip(), ("", 0.0)), key=lambda x: x[1]))
-        stems.make_automaton()
-        readings: dict[str, str] = {}
+        scorer = _scorer(model)
         for batch, data, offsets in text_blocks(batches):
-            scores = []
-            for text in restored_texts(data, offsets, model.characters, readings):
-                best = model.usual / 2
-                for end, (feature, share) in stems.iter(text) if model.shares else ():
-                    if share > best:
-                        begin = end + 1 - len(feature.rstrip())
-                        starts = begin == 0 or not text[begin - 1].isalpha()
-                        if starts and (feature[-1] != " " or end + 1 == len(text) or not text[end + 1].isalpha()):
-                            best = share
-                scores.append(best)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(scores, pa.float64())})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(scorer(data, offsets), pa.float64())})
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double"
     return docs.select("doc_id", "text").mapInArrow(score, schema)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that score under 0.5, all columns unchanged."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _scorer(model)
+        for batch, data, offsets in text_blocks(batches):
+            yield batch.filter(pa.array([s < 0.5 for s in scorer(data, offsets)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
