@@ -1,5 +1,6 @@
 """Catalog reports against DuckDB SQL over the same loaded tables."""
 
+import json
 import math
 import os
 
@@ -14,7 +15,8 @@ from tracklake.operators import views as V
 from tracklake.sources import delivered as D
 from tracklake.streaming import jobs as J
 
-CREDITS = """(SELECT id AS track_id, trim(unnest(string_split(regexp_replace(id_artists, '\\[|\\]', '', 'g'), ',')), '"') AS artist_id FROM tracks)"""
+# A table of (track_id, artist_id) that the fixture fills from the parsed id lists.
+CREDITS = "credits"
 TOTALS = f"""(SELECT c.track_id AS id, sum(a.followers) AS total_followers
              FROM {CREDITS} c JOIN artists a ON a.id = c.artist_id GROUP BY c.track_id)"""
 
@@ -78,6 +80,10 @@ def loaded(spark, data_dir):
     con.register("artists_df", artists.toArrow())
     con.execute("CREATE TABLE tracks AS SELECT * FROM tracks_df")
     con.execute("CREATE TABLE artists AS SELECT * FROM artists_df")
+    con.execute("CREATE TABLE credits (track_id VARCHAR, artist_id VARCHAR)")
+    con.executemany("INSERT INTO credits VALUES (?, ?)", [
+        (r["id"], artist) for r in tracks.select("id", "id_artists").collect() for artist in json.loads(r["id_artists"])
+    ])
     return tracks, artists, con
 
 

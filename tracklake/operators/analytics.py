@@ -22,11 +22,16 @@ def credits_with_track(clean: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def artist_credit_counts(clean: DataFrame, artists_raw: DataFrame) -> DataFrame:
-    """Per credited artist id: distinct non-NULL tracks, all credits, and whether it is known."""
-    counts = credits_with_track(clean).groupBy("artist_id").agg(
+def credit_counts(clean: DataFrame) -> DataFrame:
+    """Per credited artist id: distinct non-NULL tracks and all credits."""
+    return credits_with_track(clean).groupBy("artist_id").agg(
         F.count_distinct("track_id").alias("tracks"), F.count(F.lit(1)).alias("credits")
     )
+
+
+def artist_credit_counts(clean: DataFrame, artists_raw: DataFrame) -> DataFrame:
+    """The credit counts, and whether each artist is known."""
+    counts = credit_counts(clean)
     known = artists_raw.select(F.col("id").alias("artist_id")).distinct().withColumn("_known", F.lit(True))
     return counts.join(known, "artist_id", "left").select(
         "artist_id", "tracks", "credits", F.coalesce(F.col("_known"), F.lit(False)).alias("known")

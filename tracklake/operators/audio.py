@@ -43,7 +43,7 @@ def popularity_examples(latest_raw: DataFrame) -> DataFrame:
     features = ["release_year", "explicit"] + NUMERIC_FEATURES
     ok = F.col("label").between(0, 100)
     for c in features:
-        ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != float("inf"))
     return examples.filter(ok)
 
 
@@ -78,7 +78,7 @@ def audio_vectors(tracks: DataFrame) -> DataFrame:
     """Tracks whose six audio features are all present and not NaN, with a feature vector."""
     ok = F.lit(True)
     for c in AUDIO_FEATURES:
-        ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != float("inf"))
     return VectorAssembler(inputCols=AUDIO_FEATURES, outputCol="features").transform(
         tracks.filter(ok).select("id", *AUDIO_FEATURES))
 

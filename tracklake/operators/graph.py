@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.operators.components import connected_components as link_components
+
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the cluster's checkpoint folder, computing it once.
@@ -38,59 +40,62 @@ def credit_rows(clean: DataFrame) -> DataFrame:
     return clean.select(key.alias("row"), F.explode("id_artists").alias("artist_id")).distinct()
 
 
-def connected_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(rows: DataFrame) -> DataFrame:
     """Each artist with the smallest artist id (binary order) of its connected component.
 
-    Labels start as the artist's own id and spread by taking minima: a row takes the
-    smallest label of its artists, an artist the smallest label of its rows. Every round is
-    two joins and two partial-aggregated minima; it stops when no label changes.
+    Every artist of a row is linked to the row's smallest one. Rows with a single artist link
+    nobody and take no part in the search.
     """
-    rows = _checkpointed(rows)
-    labels = _checkpointed(rows.select("artist_id").distinct().withColumn("label", F.col("artist_id")))
-    for _ in range(max_rounds):
-        row_label = rows.join(labels, "artist_id").groupBy("row").agg(F.min("label").alias("label"))
-        new = _checkpointed(
-            rows.join(row_label, "row").groupBy("artist_id").agg(F.min("label").alias("new_label"))
-            .join(labels, "artist_id")
-            .select("artist_id", F.least("label", "new_label").alias("label"),
-                    (F.col("new_label") < F.col("label")).alias("changed"))
-        )
-        labels = new.select("artist_id", "label")
-        if new.filter("changed").limit(1).count() == 0:
-            break
-    return labels.select("artist_id", F.col("label").alias("component"))
+    ends = rows.groupBy("row").agg(F.min("artist_id").alias("low"), F.max("artist_id").alias("high")).where("low != high")
+    links = rows.join(ends, "row").select(F.col("artist_id").alias("a"), F.col("low").alias("b"))
+    found = link_components(links).select(F.col("node").alias("artist_id"), "component")
+    artists = rows.select("artist_id").distinct()
+    return artists.join(found, "artist_id", "left").select(
+        "artist_id", F.coalesce("component", "artist_id").alias("component")
+    )
+
 
+# Levels of the search that are folded into one table at a time.
+FOLD_LEVELS = 20
 
-def hops_from(rows: DataFrame, source: DataFrame, max_rounds: int = 1000) -> DataFrame:
+
+def hops_from(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Fewest shared-row hops from the one-row ``source`` (column ``artist_id``) to every
-    reachable artist, by breadth-first expansion through rows."""
-    rows = _checkpointed(rows)
-    visited = _checkpointed(source.select("artist_id", F.lit(0).alias("hops")))
-    frontier = visited
-    for depth in range(1, max_rounds + 1):
-        reached_rows = rows.join(frontier.select("artist_id"), "artist_id", "left_semi").select("row").distinct()
-        nxt = _checkpointed(
-            rows.join(reached_rows, "row", "left_semi").select("artist_id").distinct()
-            .join(visited.select("artist_id"), "artist_id", "left_anti")
-            .withColumn("hops", F.lit(depth))
+    reachable artist, by breadth-first expansion through rows until nobody new is reached.
+
+    Neighbours of a level lie in it or next to it, so new artists are compared with the last
+    two levels only.
+    """
+    shared = rows.groupBy("row").agg(F.min("artist_id").alias("low"), F.max("artist_id").alias("high"))
+    rows = _checkpointed(rows.join(shared.where("low != high").select("row"), "row", "left_semi"))
+    before, level = None, _checkpointed(source.select("artist_id", F.lit(0).alias("hops")))
+    reached, depth = level, 0
+    while True:
+        depth += 1
+        near = rows.join(level.select("artist_id"), "artist_id", "left_semi").select("row").distinct()
+        known = level if before is None else level.unionByName(before)
+        new = _checkpointed(
+            rows.join(near, "row", "left_semi").select("artist_id").distinct()
+            .join(known.select("artist_id"), "artist_id", "left_anti").withColumn("hops", F.lit(depth))
         )
-        if nxt.limit(1).count() == 0:
-            break
-        visited = _checkpointed(visited.unionByName(nxt))
-        frontier = nxt
-    return visited
+        if new.isEmpty():
+            return reached
+        reached = reached.unionByName(new)
+        if depth % FOLD_LEVELS == 0:
+            reached = _checkpointed(reached)
+        before, level = level, new
 
 
-def collaboration_rank(rows: DataFrame, rounds: int = 20, damping: float = 0.85,
-                       checkpoint_every: int = 5) -> DataFrame:
+def collaboration_rank(rows: DataFrame, tolerance: float = 1e-4, damping: float = 0.85,
+                       checkpoint_every: int = 10) -> DataFrame:
     """Centrality of each artist: PageRank of a walk that moves artist -> row -> artist.
 
     From an artist the walk picks one of its rows uniformly, then one artist of that row;
     with probability ``1 - damping`` it jumps to a uniformly chosen artist. Artists credited
     on many rows shared with well-ranked artists rank high. Scores sum to 1.
 
-    A fixed number of steps needs no test between them, so ``checkpoint_every`` steps run as
-    one plan and only then is the score checkpointed, which keeps the lineage short.
+    ``checkpoint_every`` steps run as one plan, then the scores are checkpointed. The walk goes
+    on until such a run changes all scores together by no more than ``tolerance``.
     """
     rows = _checkpointed(rows)
     artists = _checkpointed(rows.select("artist_id").distinct())
@@ -98,8 +103,10 @@ def collaboration_rank(rows: DataFrame, rounds: int = 20, damping: float = 0.85,
     artist_deg = rows.groupBy("artist_id").agg(F.count(F.lit(1)).alias("a_deg"))
     row_deg = rows.groupBy("row").agg(F.count(F.lit(1)).alias("r_deg"))
     edges = _checkpointed(rows.join(artist_deg, "artist_id").join(row_deg, "row"))
-    score = artists.withColumn("score", F.lit(1.0 / n))
-    for step in range(1, rounds + 1):
+    score = artists.withColumn("score", F.lit(1.0 / max(n, 1)))
+    settled, step = score, 0
+    while n:
+        step += 1
         to_rows = (
             edges.join(score, "artist_id")
             .groupBy("row").agg(F.sum(F.col("score") / F.col("a_deg")).alias("mass"))
@@ -112,6 +119,10 @@ def collaboration_rank(rows: DataFrame, rounds: int = 20, damping: float = 0.85,
             "artist_id",
             (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("mass", F.lit(0.0))).alias("score"),
         )
-        if step % checkpoint_every == 0 or step == rounds:
+        if step % checkpoint_every == 0:
             score = _checkpointed(score)
+            change = score.join(settled.withColumnRenamed("score", "old"), "artist_id").agg(F.sum(F.abs(F.col("score") - F.col("old"))))
+            if change.first()[0] <= tolerance:
+                break
+            settled = score
     return score

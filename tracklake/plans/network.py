@@ -18,14 +18,14 @@ def collaboration_components(spark: SparkSession, base: str) -> DataFrame:
     return G.connected_components(G.credit_rows(clean_tracks(spark, base)))
 
 
-def most_credited_artist(clean: DataFrame, artists_raw: DataFrame) -> DataFrame:
+def most_credited_artist(clean: DataFrame) -> DataFrame:
     """One row: the artist with the most distinct tracks, ties to the smallest id."""
-    return A.top_artists_by_tracks(A.artist_credit_counts(clean, artists_raw), n=1).select("artist_id")
+    return A.top_artists_by_tracks(A.credit_counts(clean), n=1).select("artist_id")
 
 
 def collaboration_distance(spark: SparkSession, base: str) -> DataFrame:
     clean = clean_tracks(spark, base)
-    source = most_credited_artist(clean, D.raw_artists(spark, base, False))
+    source = most_credited_artist(clean)
     return G.hops_from(G.credit_rows(clean), source).select("artist_id", F.col("hops").cast("int"))
 
 

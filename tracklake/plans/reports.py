@@ -23,7 +23,7 @@ def uncredited_artists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_artists_by_tracks(spark: SparkSession, base: str) -> DataFrame:
-    return A.top_artists_by_tracks(artist_credit_counts(spark, base))
+    return A.top_artists_by_tracks(A.credit_counts(clean_tracks(spark, base)))
 
 
 def artist_collaboration_pairs(spark: SparkSession, base: str) -> DataFrame:

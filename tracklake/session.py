@@ -45,16 +45,30 @@ def work_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         configured = tempfile.mkdtemp(prefix="tracklake-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
+def state_root(spark: SparkSession) -> str:
+    """The shared folder for what later applications have to find again: catalogs, stream
+    progress and published data.
+
+    It is ``spark.tracklake.state.dir`` if set, or else the configured ``spark.checkpoint.dir``
+    itself. (The folder that Spark makes inside it for checkpoints is new for every
+    application.) A local session with neither uses its own checkpoint folder.
+    """
+    for key in ("spark.tracklake.state.dir", "spark.checkpoint.dir"):
+        if configured := spark.conf.get(key, None):
+            return configured
+    return work_root(spark)
+
+
 def work_dir(spark: SparkSession, purpose: str, key: str | None = None) -> str:
-    """A folder under the work root: ``purpose/key``, or a fresh unique one without a key."""
-    return f"{work_root(spark).rstrip('/')}/tracklake/{purpose}/{key or uuid.uuid4().hex}"
+    """A folder under the state root: ``purpose/key``, or a fresh unique one without a key."""
+    return f"{state_root(spark).rstrip('/')}/tracklake/{purpose}/{key or uuid.uuid4().hex}"
 
 
 def source_key(path: str) -> str:

@@ -45,7 +45,9 @@ def committed_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     try:
         log = spark.read.schema("epoch long, folder string, committed_at timestamp").json(
             f"{root.rstrip('/')}/_commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     latest = log.groupBy("epoch").agg(F.max_by("folder", "committed_at").alias("folder"))
     return sorted((int(r[0]), r[1]) for r in latest.collect())

@@ -60,7 +60,7 @@ def clean_ingest(spark: SparkSession, source: str, out: str) -> DataFrame:
     stream = delivery_stream(spark, source, DELIVERY_SCHEMA_TRACKS)
     clean = C.clean_tracks(stream, keep=DELIVERY_COLUMNS)
     _run(clean.writeStream.format("parquet").option("path", f"{out}/table"), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    return spark.read.schema(clean.schema).parquet(f"{out}/table")
 
 
 # --- keyed upsert ------------------------------------------------------------------------
@@ -111,7 +111,8 @@ def _upsert_schema(spark: SparkSession) -> T.StructType:
 # --- delivery monitoring -----------------------------------------------------------------
 
 def _file_date(dataset: str) -> F.Column:
-    return F.to_date(F.regexp_extract("source_file", rf"incoming/{dataset}/(\d{{4}}-\d{{2}}-\d{{2}})", 1))
+    """The date in the file's path; NULL where it has none."""
+    return F.regexp_extract("source_file", rf"incoming/{dataset}/(\d{{4}}-\d{{2}}-\d{{2}})", 1).try_cast("date")
 
 
 def delivery_counts(spark: SparkSession, tracks_source: str, artists_source: str, out: str) -> DataFrame:
