@@ -1,6 +1,6 @@
 """Removal of long repeated strings, found by parsing the corpus into phrases.
 
-A rolling hash picks trigger positions: of all 40-byte strings inside a 100-byte window, the
+A rolling hash picks trigger positions: of all 24-byte strings inside a 100-byte window, the
 one with the least hash. Windows with the same trigger form a phrase, the text they cover. As
 triggers depend on content alone, repeated text is parsed into the same phrases wherever it
 occurs. The corpus is thus a dictionary of distinct phrases and a parse that refers to it.
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.text_blocks import SpanHasher, text_blocks
-from tracklake.session import work_root
+from tracklake.session import work_dir
 
 WINDOW = 100
-TRIGGER = 40
+TRIGGER = 24
 # Low bits of a packed trigger hold its position in a block.
 PLACE_BITS = np.uint64(30)
 
@@ -115,6 +115,13 @@ def _dictionary_windows(docs: DataFrame, entries: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(spans, "doc_id").mapInArrow(cut, f"window long, doc_id {kind}, first int")
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """The rows from a table in the shared work folder, which is smaller than a checkpoint."""
+    path = work_dir(df.sparkSession, "repeated-text")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs`` (``doc_id, text``).
 
@@ -124,15 +131,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removed runs. A null text counts as empty. Ids must be unique; a row without one keeps its
     text. Strings are compared by 64-bit hashes.
     """
-    work_root(docs.sparkSession)
-    parsed = _parse(docs).checkpoint()
+    parsed = _written(_parse(docs))
     place = F.struct("doc_id", "first")
     dictionary = parsed.groupBy("trigger", "phrase", "windows").agg(F.min(place).alias("earliest"))
     again = parsed.join(dictionary, ["trigger", "phrase", "windows"]).where(place != F.col("earliest")).select("doc_id", "first", "windows")
     # Trigger strings with several phrases: repeated text starts or ends there.
     edges = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger")
     entries = dictionary.join(edges, "trigger", "left_semi").select("earliest.doc_id", "earliest.first", "windows")
-    windows = _dictionary_windows(docs, entries).checkpoint()
+    windows = _written(_dictionary_windows(docs, entries))
     earliest = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     single = windows.join(earliest, "window").where(place != F.col("earliest")).select("doc_id", "first", F.lit(1).alias("windows"))
     spans = again.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
