@@ -1,6 +1,6 @@
 """Removal of long repeated strings, found by parsing the corpus into phrases.
 
-A rolling hash picks trigger positions: of all 24-byte strings inside a 100-byte window, the
+A rolling hash picks trigger positions: of all 40-byte strings inside a 100-byte window, the
 one with the least hash. Windows with the same trigger form a phrase, the text they cover. As
 triggers depend on content alone, repeated text is parsed into the same phrases wherever it
 occurs. The corpus is thus a dictionary of distinct phrases and a parse that refers to it.
@@ -23,7 +23,7 @@ from tracklake.llm.text_blocks import SpanHasher, text_blocks
 from tracklake.session import work_dir
 
 WINDOW = 100
-TRIGGER = 24
+TRIGGER = 40
 # Low bits of a packed trigger hold its position in a block.
 PLACE_BITS = np.uint64(30)
 
