@@ -20,7 +20,9 @@ families of documents that still do so are compared block by block.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,6 +43,8 @@ CHANCE_COST = 20
 SPARE = 0.5
 # Rounds go on while more than this part of the pairs they compare are similar.
 WORTHWHILE = 0.05
+# Rows of a key beyond which they are no longer counted.
+MANY = 10_000
 # Sets of a family that are compared with as many others at once.
 BLOCK = 256
 
@@ -170,6 +174,41 @@ def document_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_id long")
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows (``key, set_id, lot``) of keys that several sets have, once each.
+
+    ``n`` tells how many rows the key has, or ``MANY`` if they are more.
+    """
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come sorted, so those of one key lie side by side, perhaps over several batches.
+        # The last key's rows wait for the next batch; of MANY, only the last one does.
+        held, many = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)], False
+        for batch in chain(batches, [None]):
+            columns = held
+            if batch is not None:
+                columns = [np.concatenate((h, c.to_numpy())) for h, c in zip(held, batch.columns)]
+            if not len(columns[0]):
+                continue
+            differs = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+            key, name, lot = (c[np.concatenate(([True], differs))] for c in columns)
+            starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+            times = np.diff(np.append(starts, len(key)))
+            n, several = np.minimum(times, MANY), name[starts] != name[starts + times - 1]
+            if many:
+                n[0], several[0] = MANY, True
+            many = n[-1] == MANY
+            done = len(key) if batch is None else len(key) - 1 if many else starts[-1]
+            kept = np.flatnonzero(np.repeat(several, times)[:done])
+            yield pa.RecordBatch.from_pydict({
+                "key": key[kept], "set_id": name[kept], "lot": lot[kept], "n": np.repeat(n, times)[kept].astype(np.int32),
+            })
+            held = [key[done:], name[done:], lot[done:]]
+
+    dealt = rows.select("key", "set_id", "lot").repartition("key").sortWithinPartitions("key", "set_id", "lot")
+    return dealt.mapInArrow(shared, "key long, set_id long, lot int, n int")
+
+
 def _meetings(docs: DataFrame, fine: bool = False) -> DataFrame:
     """``key, set_id`` for the keys under which several sets meet."""
 
@@ -183,31 +222,39 @@ def _meetings(docs: DataFrame, fine: bool = False) -> DataFrame:
             kept = new[owner]
             yield pa.RecordBatch.from_pydict({"key": keys[kept].view(np.int64), "set_id": names[owner[kept]], "lot": lot[kept].astype(np.int32)})
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by key, so those of one key lie side by side, perhaps over several
-        # batches. The last row is held back until the next one tells whether it is alone.
-        held, held_shared = None, False
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks()
-            keys = table.column("key").to_numpy()
-            same = keys[1:] == keys[:-1]
-            keep = np.concatenate(([held_shared], same)) | np.concatenate((same, [False]))
-            held_shared = bool(same[-1]) if len(same) else held_shared
-            held = table.slice(len(keys) - 1).to_batches()[0]
-            yield from table.slice(0, len(keys) - 1).filter(pa.array(keep[:-1])).to_batches()
-        if held and held_shared:
-            yield held
-
-    schema = "key long, set_id long, lot int"
-    keys = docs.select("text").mapInArrow(emit, schema)
-    met = keys.repartition("key").sortWithinPartitions("key").mapInArrow(shared, schema).checkpoint()
-    counts = met.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    met = _shared(docs.select("text").mapInArrow(emit, "key long, set_id long, lot int"))
     rank = F.row_number().over(Window.partitionBy("set_id", "lot").orderBy(F.desc("n"), "key"))
-    kept = met.distinct().join(counts, "key").withColumn("rank", rank).where("rank > shiftright(lot, 8)").select("key", "set_id").distinct()
-    several = kept.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    return kept.join(several, "key", "left_semi")
+    kept = met.withColumn("rank", rank).where("rank > shiftright(lot, 8)")
+    return _shared(kept.withColumn("lot", F.lit(0))).select("key", "set_id").checkpoint()
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, packed``: compressed texts, as they are shuffled several times."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_blocks(batches):
+            packed = [zlib.compress(data[a:b], 1) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "packed": pa.array(packed, pa.binary())})
+
+    return docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, packed binary")
+
+
+def _unpacked(texts: DataFrame) -> DataFrame:
+    """``text`` of compressed texts."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, BLOCK):
+                part = batch.column("packed").slice(first, BLOCK)
+                yield pa.RecordBatch.from_pydict({"text": pa.array([zlib.decompress(x.as_py()).decode() for x in part], pa.string())})
+
+    return texts.select("packed").mapInArrow(unpack, "text string")
+
+
+def _shingles(packed: bytes, hasher: SpanHasher) -> np.ndarray:
+    """The shingle set of one compressed text."""
+    data = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return shingle_sets(data, np.array([0, len(data)]), hasher)[0]
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -216,23 +263,19 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, known = SpanHasher(lower_case=True), (None, None)
 
-        def shingles(text: str) -> np.ndarray:
-            data = np.frombuffer(text.encode(), np.uint8)
-            return shingle_sets(data, np.array([0, len(data)]), hasher)[0]
-
         for batch in batches:
             same = []
             for b, text_a, text_b in zip(*(batch.column(c).to_pylist() for c in ("b", "text_a", "text_b"))):
                 if known[0] != b:
-                    known = b, shingles(text_b)
-                one = shingles(text_a)
+                    known = b, _shingles(text_b, hasher)
+                one = _shingles(text_a, hasher)
                 shared = len(np.intersect1d(one, known[1], assume_unique=True))
                 same.append(100 * shared >= SIMILARITY * (len(one) + len(known[1]) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     both = (
-        pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs.join(texts.select(F.col("set_id").alias("a"), F.col("packed").alias("text_a")), "a")
+        .join(texts.select(F.col("set_id").alias("b"), F.col("packed").alias("text_b")), "b")
     )
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
@@ -247,10 +290,7 @@ def _similar_in_families(families: DataFrame, texts: DataFrame) -> DataFrame:
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         hasher = SpanHasher(lower_case=True)
-        sets = []
-        for text in group["text"]:
-            data = np.frombuffer(text.encode(), np.uint8)
-            sets.append(shingle_sets(data, np.array([0, len(data)]), hasher)[0])
+        sets = [_shingles(packed, hasher) for packed in group["packed"]]
         sizes, names = np.array([len(x) for x in sets]), group["set_id"].to_numpy()
         owner = np.repeat(np.arange(len(sets)), sizes)
         _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -283,7 +323,10 @@ def _similar_in_families(families: DataFrame, texts: DataFrame) -> DataFrame:
         .select("component", F.col("node").alias("set_id"), "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("component", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    return placed.join(texts, "set_id").groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")
+    # Comparing takes long for little data, so it is dealt to a fixed number of tasks.
+    tasks = int(families.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = placed.join(texts, "set_id").repartition(tasks, "component", "i", "j")
+    return dealt.groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -296,10 +339,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     sets = document_sets(docs).checkpoint()
     sizes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    meetings = _meetings(docs).checkpoint()
+    meetings = _meetings(docs)
     one_each = sizes.where("doc_id IS NOT NULL").join(meetings.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
     # Ids can repeat with other texts, so the text must give the set its name again.
-    texts = docs.select("doc_id", "text").join(one_each, "doc_id").select("set_id", "text").checkpoint()
+    texts = _packed(docs).join(one_each, "doc_id").select("set_id", "packed").checkpoint()
 
     links, joined, turn = None, None, 0
     while True:
@@ -326,12 +369,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     # Few of the rest are similar. Let them meet again under finer keys, of which they can spare
     # most, and compare the families that still do.
-    again = _meetings(texts.join(open_rows.select("set_id").distinct(), "set_id", "left_semi"), fine=True)
+    again = _meetings(_unpacked(texts.join(open_rows.select("set_id").distinct(), "set_id", "left_semi")), fine=True)
     open_rows = again.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", "set_id", F.coalesce("component", "set_id").alias("component")
     )
     leads = open_rows.groupBy("key").agg(F.min("set_id").alias("b"), F.min("component").alias("low"), F.max("component").alias("high"))
-    families = connected_components(open_rows.join(leads.where("low != high"), "key").select(F.col("set_id").alias("a"), "b"))
+    meet = open_rows.join(leads.where("low != high"), "key").select(F.col("set_id").alias("a"), "b").distinct().checkpoint()
+    families = connected_components(meet)
     links = links.unionByName(_similar_in_families(families, texts)).checkpoint()
     components = connected_components(links).withColumnRenamed("node", "set_id")
 
