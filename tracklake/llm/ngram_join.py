@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.llm.text_blocks import HASH_BASE, SpanHasher, mix, text_blocks, word_spans
+from tracklake.llm.text_blocks import HASH_BASE, SpanHasher, mix, packed_texts, text_blocks, unpacked, word_spans
 from tracklake.operators.components import connected_components
 
 WORDS = 5
@@ -228,29 +228,6 @@ def _meetings(docs: DataFrame, fine: bool = False) -> DataFrame:
     return _shared(kept.withColumn("lot", F.lit(0))).select("key", "set_id").checkpoint()
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """``doc_id, packed``: compressed texts, as they are shuffled several times."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_blocks(batches):
-            packed = [zlib.compress(data[a:b], 1) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "packed": pa.array(packed, pa.binary())})
-
-    return docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, packed binary")
-
-
-def _unpacked(texts: DataFrame) -> DataFrame:
-    """``text`` of compressed texts."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK):
-                part = batch.column("packed").slice(first, BLOCK)
-                yield pa.RecordBatch.from_pydict({"text": pa.array([zlib.decompress(x.as_py()).decode() for x in part], pa.string())})
-
-    return texts.select("packed").mapInArrow(unpack, "text string")
-
-
 def _shingles(packed: bytes, hasher: SpanHasher) -> np.ndarray:
     """The shingle set of one compressed text."""
     data = np.frombuffer(zlib.decompress(packed), np.uint8)
@@ -342,7 +319,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     meetings = _meetings(docs)
     one_each = sizes.where("doc_id IS NOT NULL").join(meetings.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
     # Ids can repeat with other texts, so the text must give the set its name again.
-    texts = _packed(docs).join(one_each, "doc_id").select("set_id", "packed").checkpoint()
+    texts = packed_texts(docs).join(one_each, "doc_id").select("set_id", "packed").checkpoint()
 
     links, joined, turn = None, None, 0
     while True:
@@ -369,7 +346,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     # Few of the rest are similar. Let them meet again under finer keys, of which they can spare
     # most, and compare the families that still do.
-    again = _meetings(_unpacked(texts.join(open_rows.select("set_id").distinct(), "set_id", "left_semi")), fine=True)
+    left = texts.join(open_rows.select("set_id").distinct(), "set_id", "left_semi").select("packed")
+    again = _meetings(left.mapInArrow(unpacked, "packed binary, text binary"), fine=True)
     open_rows = again.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", "set_id", F.coalesce("component", "set_id").alias("component")
     )

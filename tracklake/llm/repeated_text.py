@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.text_blocks import SpanHasher, text_blocks
+from tracklake.llm.text_blocks import SpanHasher, packed_texts, text_blocks, unpacked
 from tracklake.session import work_dir
 
 WINDOW = 100
@@ -100,7 +100,7 @@ def _dictionary_windows(docs: DataFrame, entries: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
-        for batch, data, offsets in text_blocks(batches):
+        for batch, data, offsets in text_blocks(unpacked(batches)):
             sums, spans = hasher.sums(data), batch.column("spans").to_pylist()
             starts = [offsets[i] + np.arange(s["first"], s["first"] + s["windows"]) for i, x in enumerate(spans) for s in x]
             owner = np.repeat(np.arange(len(spans)), [sum(s["windows"] for s in x) for x in spans])
@@ -112,7 +112,7 @@ def _dictionary_windows(docs: DataFrame, entries: DataFrame) -> DataFrame:
 
     spans = entries.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").join(spans, "doc_id").mapInArrow(cut, f"window long, doc_id {kind}, first int")
+    return packed_texts(docs).join(spans, "doc_id").mapInArrow(cut, f"window long, doc_id {kind}, first int")
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = again.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_blocks(batches):
+        for batch, data, offsets in text_blocks(unpacked(batches)):
             sizes, removed, runs, kept = np.diff(offsets), [], [], []
             for i, found in enumerate(batch.column("spans")):
                 text = data[offsets[i] : offsets[i + 1]]
@@ -164,7 +164,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(remove, schema)
+    return packed_texts(docs).join(spans, "doc_id", "left").mapInArrow(remove, schema)
 
 
 def digest(found: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ by itself.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 2 << 20
 
@@ -44,6 +46,31 @@ def text_blocks(
             first = last
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, packed``: the texts compressed, for joins that shuffle them. A null text is empty."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_blocks(batches):
+            packed = [zlib.compress(data[a:b], 1) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "packed": pa.array(packed, pa.binary())})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(pack, f"doc_id {kind}, packed binary")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of bounded size, with the bytes of their ``packed`` texts as ``text``."""
+    for batch in batches:
+        texts, size, first = [], 0, 0
+        for i, packed in enumerate(batch.column("packed"), 1):
+            texts.append(zlib.decompress(packed.as_py()))
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES or i == batch.num_rows:
+                part = batch.slice(first, i - first)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "text"])
+                texts, size, first = [], 0, i
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text number of every word; words never run from one text into the next."""
     if not len(data):
