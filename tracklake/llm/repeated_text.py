@@ -115,6 +115,23 @@ def _dictionary_windows(docs: DataFrame, entries: DataFrame) -> DataFrame:
     return packed_texts(docs).join(spans, "doc_id").mapInArrow(cut, f"window long, doc_id {kind}, first int")
 
 
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """``doc_id, first`` of all but the earliest occurrence of each window, in one sorted pass."""
+
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            window = batch.column("window").to_numpy()
+            again = np.concatenate(([window[0] == before], window[1:] == window[:-1]))
+            before = window[-1]
+            yield batch.select(["doc_id", "first"]).filter(pa.array(again))
+
+    dealt = windows.repartition("window").sortWithinPartitions("window", "doc_id", "first")
+    return dealt.mapInArrow(later, windows.select("doc_id", "first").schema)
+
+
 def _written(df: DataFrame) -> DataFrame:
     """The rows from a table in the shared work folder, which is smaller than a checkpoint."""
     path = work_dir(df.sparkSession, "repeated-text")
@@ -138,9 +155,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Trigger strings with several phrases: repeated text starts or ends there.
     edges = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger")
     entries = dictionary.join(edges, "trigger", "left_semi").select("earliest.doc_id", "earliest.first", "windows")
-    windows = _written(_dictionary_windows(docs, entries))
-    earliest = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = windows.join(earliest, "window").where(place != F.col("earliest")).select("doc_id", "first", F.lit(1).alias("windows"))
+    single = _later_windows(_dictionary_windows(docs, entries)).withColumn("windows", F.lit(1))
     spans = again.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
