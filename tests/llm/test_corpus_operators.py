@@ -73,6 +73,13 @@ def test_repeats_match_brute_force(docs, texts):
     assert {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeats(docs).collect()} == want
 
 
+def test_repeated_rows_keep_their_text(spark):
+    text = "".join(chr(97 + i * i % 23) + str(i) for i in range(120))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, "x" + text), (None, text)], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_removed, r.n_spans) for r in repeated_text.remove_repeats(rows).collect())
+    assert got == [(0, 0, 0), (1, 0, 0), (1, 0, 0), (2, len(text), 1)]
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     for operator in (ngram_join.similar_groups, repeated_text.remove_repeats, quality_rules.quality_verdicts, personal_data.find_personal_data):

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,16 +63,41 @@ def phrases(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher):
     return text[edges], first - offsets[text[edges]], windows, triggers[chosen[edges]].view(np.int64), whole.view(np.int64)
 
 
+def later_ones(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which rows have a key that also occurs at a smaller place."""
+    order = np.lexsort((places, keys))
+    key, place = keys[order], places[order]
+    starts = np.concatenate(([True], key[1:] != key[:-1]))
+    later = np.zeros(len(keys), bool)
+    later[order] = place != place[starts][np.cumsum(starts) - 1]
+    return later
+
+
+def _places(ids: pa.Array, text: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Numbers that order positions of a block by document id, then by position."""
+    rank = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+    return rank[text] << 32 | first
+
+
 def _parse(docs: DataFrame) -> DataFrame:
-    """``trigger, phrase, doc_id, first, windows`` of phrases whose trigger string repeats."""
+    """``trigger, phrase, doc_id, first, windows, role`` of phrases whose trigger string repeats.
+
+    The role tells what the row's own block of texts shows: the trigger occurs once (0), here
+    first of several times (1), not first (2), or the whole phrase occurs earlier (3). Only one
+    row of a trigger for each block has to meet those of other blocks, so a passage that very
+    many documents share does not fill a single task.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch, data, offsets in text_blocks(batches):
             text, first, windows, trigger, phrase = phrases(data, offsets, hasher)
+            places = _places(batch.column("doc_id"), text, first)
+            _, name, times = np.unique(trigger, return_inverse=True, return_counts=True)
+            role = (times[name] > 1).astype(np.int8) + later_ones(trigger, places) + later_ones(phrase, places)
             yield pa.RecordBatch.from_pydict({
                 "trigger": trigger, "phrase": phrase, "doc_id": batch.column("doc_id").take(pa.array(text)),
-                "first": first.astype(np.int32), "windows": windows.astype(np.int32),
+                "first": first.astype(np.int32), "windows": windows.astype(np.int32), "role": role,
             })
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,20 +109,24 @@ def _parse(docs: DataFrame) -> DataFrame:
             table = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks()
             keys = table.column("trigger").to_numpy()
             same = keys[1:] == keys[:-1]
-            keep = np.concatenate(([held_shared], same)) | np.concatenate((same, [False]))
-            held_shared = bool(same[-1]) if len(same) else held_shared
+            keep = np.concatenate(([held_shared], same)) | np.concatenate((same, [False])) | (table.column("role").to_numpy() > 0)
+            held_shared = bool(keep[-1])
             held = table.slice(len(keys) - 1).to_batches()[0]
             yield from table.slice(0, len(keys) - 1).filter(pa.array(keep[:-1])).to_batches()
         if held and held_shared:
             yield held
 
-    schema = f"trigger long, phrase long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, first int, windows int"
+    schema = f"trigger long, phrase long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, first int, windows int, role byte"
     found = docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(parse, schema)
-    return found.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(repeated, schema)
+    dealt = found.repartition(F.when(F.col("role") < 2, F.col("trigger")).otherwise(F.xxhash64("doc_id", "first")))
+    return dealt.sortWithinPartitions("trigger").mapInArrow(repeated, schema)
 
 
 def _dictionary_windows(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """``window, doc_id, first``: every single window of the given dictionary phrases."""
+    """``window, doc_id, first, later``: every single window of the given dictionary phrases.
+
+    ``later`` marks those that occur earlier in their own block of texts.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
@@ -105,31 +135,42 @@ def _dictionary_windows(docs: DataFrame, entries: DataFrame) -> DataFrame:
             starts = [offsets[i] + np.arange(s["first"], s["first"] + s["windows"]) for i, x in enumerate(spans) for s in x]
             owner = np.repeat(np.arange(len(spans)), [sum(s["windows"] for s in x) for x in spans])
             at = np.concatenate(starts)
+            window, first = hasher.spans(sums, at, at + WINDOW).view(np.int64), at - offsets[owner]
             yield pa.RecordBatch.from_pydict({
-                "window": hasher.spans(sums, at, at + WINDOW).view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(owner)),
-                "first": (at - offsets[owner]).astype(np.int32),
+                "window": window, "doc_id": batch.column("doc_id").take(pa.array(owner)), "first": first.astype(np.int32),
+                "later": later_ones(window, _places(batch.column("doc_id"), owner, first)),
             })
 
     spans = entries.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return packed_texts(docs).join(spans, "doc_id").mapInArrow(cut, f"window long, doc_id {kind}, first int")
+    return packed_texts(docs).join(spans, "doc_id").mapInArrow(cut, f"window long, doc_id {kind}, first int, later boolean")
 
 
 def _later_windows(windows: DataFrame) -> DataFrame:
-    """``doc_id, first`` of all but the earliest occurrence of each window, in one sorted pass."""
+    """``doc_id, first`` of all but the earliest occurrence of each window, in one sorted pass.
+
+    Rows already known to be later ones go to any task.
+    """
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
+        earliest = None
         for batch in batches:
-            if not batch.num_rows:
+            known = batch.column("later")
+            yield batch.select(["doc_id", "first"]).filter(known)
+            rows = batch.filter(pc.invert(known))
+            if not rows.num_rows:
                 continue
-            window = batch.column("window").to_numpy()
-            again = np.concatenate(([window[0] == before], window[1:] == window[:-1]))
-            before = window[-1]
-            yield batch.select(["doc_id", "first"]).filter(pa.array(again))
+            # The earliest place of the last window leads the next batch.
+            table = pa.Table.from_batches([earliest, rows] if earliest else [rows]).combine_chunks()
+            window = table.column("window").to_numpy()
+            starts = np.concatenate(([True], window[1:] != window[:-1]))
+            heads = table.take(pa.array(np.flatnonzero(starts)[np.cumsum(starts) - 1]))
+            again = pc.or_(*(pc.not_equal(table.column(c), heads.column(c)) for c in ("doc_id", "first")))
+            yield from table.select(["doc_id", "first"]).filter(again).to_batches()
+            earliest = heads.slice(len(window) - 1).combine_chunks().to_batches()[0]
 
-    dealt = windows.repartition("window").sortWithinPartitions("window", "doc_id", "first")
-    return dealt.mapInArrow(later, windows.select("doc_id", "first").schema)
+    dealt = windows.repartition(F.when(F.col("later"), F.xxhash64("doc_id", "first")).otherwise(F.col("window")))
+    return dealt.sortWithinPartitions("window", "doc_id", "first").mapInArrow(later, windows.select("doc_id", "first").schema)
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -145,13 +186,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A byte goes if it lies in a 100-byte string that also starts earlier: in a document with a
     smaller id, or further up in the same one. Strings are judged on the texts as given, and
     never run across documents. ``kept`` holds the remaining bytes, ``n_spans`` counts maximal
-    removed runs. A null text counts as empty. Ids must be unique; a row without one keeps its
-    text. Strings are compared by 64-bit hashes.
+    removed runs. A null text counts as empty. A row without an id keeps its text, and repeated
+    rows of one document count as one. Strings are compared by 64-bit hashes.
     """
     parsed = _written(_parse(docs))
     place = F.struct("doc_id", "first")
-    dictionary = parsed.groupBy("trigger", "phrase", "windows").agg(F.min(place).alias("earliest"))
-    again = parsed.join(dictionary, ["trigger", "phrase", "windows"]).where(place != F.col("earliest")).select("doc_id", "first", "windows")
+    spread = parsed.where("role < 3")
+    dictionary = spread.groupBy("trigger", "phrase", "windows").agg(F.min(place).alias("earliest"))
+    again = spread.join(dictionary, ["trigger", "phrase", "windows"]).where(place != F.col("earliest")).select("doc_id", "first", "windows")
+    again = again.unionByName(parsed.where("role = 3").select("doc_id", "first", "windows"))
     # Trigger strings with several phrases: repeated text starts or ends there.
     edges = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger")
     entries = dictionary.join(edges, "trigger", "left_semi").select("earliest.doc_id", "earliest.first", "windows")
