@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.session import work_root
+from tracklake.session import release_shuffles, work_root
 
 
 def least_labels(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -56,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     straight to the least one: every node hands its larger neighbours to the least node it
     sees, and then its smaller ones. Each round shortens long paths by a factor, so a chain of
     n nodes takes about log n rounds. Links of a node to itself only name it; links with a null
-    end are ignored. Each round is checkpointed.
+    end are ignored. Each round is checkpointed, and its shuffle files are released.
     """
     work_root(links.sparkSession)
     usable = links.where("a IS NOT NULL AND b IS NOT NULL")
@@ -71,5 +71,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = wide.groupBy("u").agg(F.min("v").alias("m"))
         near = wide.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = near.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        release_shuffles(links.sparkSession)
     roots = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("root"))
     return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -52,6 +53,16 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished rounds.
+
+    Spark removes them once the JVM has collected the plans that made them. A loop of many small
+    shuffles can otherwise fill disks long before memory runs short.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def state_root(spark: SparkSession) -> str:
     """The shared folder for what later applications have to find again: catalogs, stream
     progress and published data.
