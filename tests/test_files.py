@@ -95,6 +95,20 @@ def test_published_folders_load_by_position(spark, scratch):
     assert statuses["rejected"] == ["already_loaded", "duplicate_id"]
 
 
+def test_archives_listed_again_are_not_read_again(spark, scratch):
+    from tracklake.streaming.jobs import ARCHIVE_SCHEMA
+    from tracklake.streaming import jobs
+    only_artists = _zip({"artists.csv": _csv(ARTIST_RAW_COLUMNS, [["a1", "5.0", "[]", "Other", "3"]])})
+    rows = [r["content"] for r in _archives(spark).orderBy("path").collect()]
+    listed = [(f"z/{i}.zip", None, None, c) for i, c in enumerate([*rows, only_artists, _zip({})])]
+    landed, counts = f"{scratch}/landed", []
+    for _ in range(2):
+        spark.createDataFrame(listed, ARCHIVE_SCHEMA).write.mode("append").parquet(landed)
+        report = jobs.archive_ingest(spark, landed, f"{scratch}/out")
+        counts.append({r["dataset"]: r["rows"] for r in report.collect()})
+    assert counts[0] == counts[1] and counts[0]["artists"] == 2
+
+
 def test_landed_zip_files_scan_like_the_archive_table(spark, scratch):
     import os
     os.makedirs(f"{scratch}/landing/2026-01-01")

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +34,15 @@ def publish(spark: SparkSession, raw_tracks: DataFrame, raw_artists: DataFrame,
     ``raw_tracks`` holds the 20 text columns and ``raw_artists`` the 5; other columns are
     ignored.
     """
-    # Both outputs read the clean tracks: keep them (memory, spilling to disk) for this run
-    # rather than parsing the raw text twice.
-    clean = C.clean_tracks(raw_tracks).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = C.kept_artists(raw_artists.select(*ARTIST_RAW_COLUMNS), clean)
-    run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     folder = f"{out.rstrip('/')}/{run}"
+    # Both outputs read the clean tracks, so the raw text is parsed once and they are written
+    # as Parquet. The artist filter then reads a single column of them.
+    C.clean_tracks(raw_tracks).write.parquet(f"{folder}/clean")
+    clean = spark.read.parquet(f"{folder}/clean")
+    kept = C.kept_artists(raw_artists.select(*ARTIST_RAW_COLUMNS), clean)
     n_tracks = _write_counted(C.published_form(clean), f"{folder}/{TRACKS}", "published_tracks")
     n_artists = _write_counted(kept, f"{folder}/{ARTISTS}", "published_artists")
-    clean.unpersist()
     record = spark.createDataFrame(
         [(run, folder, n_tracks, n_artists)], "run string, folder string, tracks long, artists long"
     ).withColumn("published_at", F.current_timestamp())

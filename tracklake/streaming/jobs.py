@@ -202,10 +202,11 @@ def archive_ingest(spark: SparkSession, source: str, out: str,
     one pass over earlier artist rows for newly credited ids.
     """
     roots = {name: f"{out}/{name}" for name in (
-        "raw_tracks", "raw_artists", "credited", "published_tracks", "published_artists", "counts")}
+        "archives", "raw_tracks", "raw_artists", "credited", "published_tracks", "published_artists", "counts")}
     track_schema = Z.member_schema(TRACK_RAW_COLUMNS)
     artist_schema = Z.member_schema(ARTIST_RAW_COLUMNS)
     credited_schema = T.StructType([T.StructField("artist_id", T.StringType())])
+    path_schema = T.StructType([T.StructField("path", T.StringType())])
 
     def committed(df: DataFrame, name: str, epoch: int, schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(commits.commit(df, roots[name], epoch))
@@ -217,9 +218,10 @@ def archive_ingest(spark: SparkSession, source: str, out: str,
         return int(obs.get["rows"])
 
     def ingest(batch: DataFrame, epoch: int) -> None:
-        seen = commits.read_before(spark, roots["raw_tracks"], track_schema, epoch).select(
-            F.col("archive").alias("path")).distinct()
-        fresh = batch.join(seen, "path", "left_anti")
+        seen = commits.read_before(spark, roots["archives"], path_schema, epoch)
+        unread = committed(batch.select("path").distinct().join(seen, "path", "left_anti"),
+                           "archives", epoch, path_schema)
+        fresh = batch.join(unread, "path", "left_semi").dropDuplicates(["path"])
         new_tracks = committed(Z.scan_member_csv(fresh, Z.TRACKS_MEMBER, TRACK_RAW_COLUMNS),
                                "raw_tracks", epoch, track_schema)
         new_artists = committed(Z.scan_member_csv(fresh, Z.ARTISTS_MEMBER, ARTIST_RAW_COLUMNS),
