@@ -1,7 +1,7 @@
 """Publishing cleaned tracks and kept artists as CSV folders.
 
-Every publish writes a new run folder ``{out}/{run}/tracks`` and ``{out}/{run}/artists``
-and then appends one line to ``{out}/_published``; readers take the latest line. A rerun
+Every publish writes a new run folder ``{out}/{run}`` with ``tracks`` and ``artists`` (and
+``clean``, the same tracks as Parquet) and then appends one line to ``{out}/_published``; readers take the latest line. A rerun
 therefore replaces what readers see without deleting anything, and a run that stops before
 its line is never seen. Row counts are observed during the writes, so the data is not read
 a second time to count it.
