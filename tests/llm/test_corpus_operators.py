@@ -49,15 +49,31 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_copies_match_brute_force(docs, texts):
+def near_copy_groups(texts):
+    """Number of shingles and group of every text, by comparing each with all others."""
     sets, label = [shingles(t) for t in texts], list(range(len(texts)))
     for i in range(len(sets)):
         for j in range(i):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
+    return {i: (len(s), label[i]) for i, s in enumerate(sets)}
+
+
+def test_near_copies_match_brute_force(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(docs).collect()}
-    assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
+    assert got == near_copy_groups(texts)
+
+
+def test_short_texts_without_their_last_words_are_near_copies(spark):
+    rng = random.Random(6)
+    found = []
+    for i in range(240):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(14, 28))]
+        found += [" ".join(words), " ".join(words[: -2 - i % 3])]
+    rows = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(rows).collect()}
+    assert got == near_copy_groups(found)
 
 
 def test_repeats_match_brute_force(docs, texts):

@@ -9,8 +9,10 @@ Which keys a document uses follows their cost. It needs one more key than it may
 differences, and takes the largest subsets first, since small ones are the likeliest to be
 shared by chance. It also takes some spare keys, and drops as many of those that turn out to
 be shared most often, such as subsets of a passage that very many documents quote. No pair is
-lost by that: similar sets share more keys than either may drop, and both drop by one order. Where a few shingles make up the whole set, keeping it in one piece and
-adding all subsets that lack one shingle is cheaper than cutting it.
+lost by that: all sets that may meet have the same number to spare, whatever their own sizes, so
+similar sets share more keys than either may drop, and both drop by one order. Where a few
+shingles make up the whole set, keeping it in one piece and adding all subsets that lack one
+shingle is cheaper than cutting it.
 
 Everything that meets is checked exactly. Documents with equal sets count as one from the
 start. In rounds, every document is compared with one that it meets often and is not yet
@@ -130,7 +132,10 @@ def join_keys(shingles: np.ndarray, places: np.ndarray, fine: bool = False) -> t
         left, level = np.flatnonzero(joins & ~whole), 2 * fine
         while len(left):
             segments = (2 ** (band[left] + 1) // SEGMENT_SIZE + 1) * 4**level
-            keys, owner, spare, enough = _segment_keys(shingles, places, left, segments, band[left] * 64 + level, differences[left], 3.0 if fine else SPARE)
+            # Sets of one band must agree on this number, so it follows from the band's middle size.
+            middle = 3 * 2 ** band[left] // 2
+            most_spare = sizes[left] if fine else (SPARE * (most_differences(middle, middle) + 1)).astype(np.int64)
+            keys, owner, spare, enough = _segment_keys(shingles, places, left, segments, band[left] * 64 + level, differences[left], most_spare)
             found.append((keys, owner, spare * 256 + step * 64 + level))
             # Too few filled segments to rule out a miss: cut finer as well.
             left, level = left[~enough], level + 1
@@ -140,7 +145,10 @@ def join_keys(shingles: np.ndarray, places: np.ndarray, fine: bool = False) -> t
 
 
 def _segment_keys(shingles, places, sets, segments, salt, differences, most_spare):
-    """The cheapest sufficient keys of each set, and whether its filled segments suffice."""
+    """The cheapest sufficient keys of each set, and whether its filled segments suffice.
+
+    A set has ``most_spare`` keys to spare, or all that its filled segments leave if those are fewer.
+    """
     times = places[sets + 1] - places[sets]
     total = np.cumsum(times)
     owner = np.repeat(np.arange(len(sets)), times)
@@ -156,7 +164,7 @@ def _segment_keys(shingles, places, sets, segments, salt, differences, most_spar
     order = np.lexsort((order_key, owner))
     filled = np.bincount(owner, minlength=len(sets))
     rank = np.arange(len(owner)) - np.repeat(np.cumsum(filled) - filled, filled)
-    spare = np.clip(filled - differences - 1, 0, (most_spare * (differences + 1)).astype(np.int64))
+    spare = np.clip(filled - differences - 1, 0, most_spare)
     chosen = order[rank <= (differences + spare)[owner[order]]]
     return keys[chosen], sets[owner[chosen]], spare[owner[chosen]], filled > differences
 
