@@ -160,6 +160,16 @@ def test_benchmark_passages_with_small_edits(spark):
     assert sorted(r.doc_id for r in decontamination.without_passages(table, bench).collect()) == [3, 4]
 
 
+def test_exact_excerpts_of_benchmark_items(spark):
+    rng = random.Random(4)
+    make = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    item = make(400)
+    cuts = [(10, 160), *((start, start + decontamination.EXCERPT) for start in range(0, 321, 3))]
+    table = spark.createDataFrame([(i, make(200) + item[a:b] + make(150)) for i, (a, b) in enumerate(cuts)] + [(-1, make(900))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_passages(table, bench).collect()} == set(range(len(cuts)))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_pieces_decode_to_the_same_text(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -1,7 +1,8 @@
 """Benchmark passages inside documents, found even after small edits.
 
-Benchmark items are cut into overlapping windows. A text region within ``k`` edits of a
-window still shares at least ``length - q + 1 - k * q`` of its q-grams (the q-gram lemma),
+Benchmark items are cut into overlapping windows: long ones, which leave room for edits, and
+short ones, so close together that any excerpt of ``EXCERPT`` bytes holds a whole one. A text
+region within ``k`` edits of a window still shares at least ``length - q + 1 - k * q`` of its q-grams (the q-gram lemma),
 and those lie on nearly the same diagonal. So shared q-grams are counted in overlapping
 diagonal bands, only regions that reach the bound are kept, and a banded alignment decides.
 """
@@ -19,11 +20,16 @@ from tracklake.llm.text_blocks import SpanHasher, text_blocks
 
 Q = 12
 WINDOW = 120
+# The shortest excerpt that is always found if copied exactly, about 13 English words.
+EXCERPT = 80
+SHORT_WINDOW = 64
+# Length of the windows and the distance between their starts.
+WINDOWS = ((WINDOW, WINDOW // 2), (SHORT_WINDOW, EXCERPT - SHORT_WINDOW + 1))
 EDITS = 0.07  # of a window's bytes
 # Edits of a whole window; diagonal bands are twice as wide and start this far apart.
 REACH = int(WINDOW * EDITS)
 # Bytes of benchmark text that every task indexes at once. Larger benchmarks take more passes.
-BENCHMARK_BYTES = 4 << 20
+BENCHMARK_BYTES = 3 << 19
 FILTER_BITS = 22
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -38,10 +44,12 @@ class PassageIndex:
         self.windows: list[tuple[int, np.ndarray]] = []
         for item, text in enumerate(texts):
             data = LOWER[np.frombuffer(text.encode(), np.uint8)]
-            last = max(0, len(data) - WINDOW)
-            for start in sorted({*range(0, last, WINDOW // 2), last}):
-                if len(data) >= Q:
-                    self.windows.append((item, data[start : start + WINDOW]))
+            spans = set()
+            for length, step in WINDOWS:
+                last = max(0, len(data) - length)
+                spans.update((start, min(start + length, len(data))) for start in (*range(0, last, step), last))
+            if len(data) >= Q:
+                self.windows += [(item, data[start:end]) for start, end in sorted(spans)]
         self.lengths = np.array([len(w) for _, w in self.windows], np.int64)
         # Short windows get fewer edits, so that some shared q-gram is always required.
         self.edits = np.minimum(self.lengths * EDITS, (self.lengths - Q) // Q).astype(np.int64)
@@ -132,8 +140,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, start_byte, end_byte, edits`` for each benchmark item in a document.
 
     Takes ``doc_id, text`` and ``item_id, text``; case of ASCII letters is ignored. A document
-    matches an item if it holds one of its windows (120 bytes, or the whole of a shorter item)
-    with at most 7 % edits; the bytes run from the first such window to the last, and ``edits``
+    matches an item if it holds one of its windows (120 or 64 bytes, or the whole of a shorter
+    item) with at most 7 % edits, so exact excerpts count from 80 bytes on; the bytes run from the first such window to the last, and ``edits``
     is the most that one window took. Null and empty texts match nothing, nor do items of fewer
     than 12 bytes. Repeated documents are reported each. Nothing found gives an empty result.
     """
