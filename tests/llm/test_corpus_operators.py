@@ -149,6 +149,20 @@ def test_hidden_words_are_restored_and_scored(spark):
     assert min(score[0], score[200], score[201]) >= 0.5 > max(score[1], score[202], score[203])
 
 
+def test_look_alikes_at_the_end_and_in_spaced_words(spark):
+    """The disguised words are made up for the test."""
+    rng = random.Random(2)
+    plain = lambda: " ".join(rng.choices(["the", "on", "idea", "into", "rain", "tin", "old", "hat", "late"], k=12))
+    bad = ["idiot", "hate"]
+    rows = [(i, plain() + (" " + bad[i % 8 // 4] if i % 4 == 0 else "")) for i in range(160)]
+    hidden = ["hat3", "hat3!", "1 d 1 0 t", "1 d 1 0 t !", "idio7", "1d10t!", "hate!", "hate!)", "h a t e 4 y o u", "idiot5"]
+    harmless = ["1 2 3 4 5", "late!", "tin5", "a 1 2 3", "!"]
+    table = spark.createDataFrame([*rows, *((200 + i, f"{plain()} {w}") for i, w in enumerate(hidden + harmless))], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(table, toxicity.fit(table, labels)).collect()}
+    assert [w for i, w in enumerate(hidden + harmless) if score[200 + i] >= 0.5] == hidden
+
+
 def test_benchmark_passages_with_small_edits(spark):
     rng = random.Random(3)
     make = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))

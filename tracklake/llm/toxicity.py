@@ -4,7 +4,8 @@ Hidden words are restored first, as by a noisy channel: a writer meant some word
 swapped letters for look-alikes (``1d10t``), spaced them out (``i d i o t``) or repeated them
 (``idiooot``). Every suspicious stretch becomes a lattice of the letters that each character
 may stand for, and a Viterbi search under a character model of the corpus picks the likeliest
-reading. The restored text is then scored by the word beginnings and whole words that set
+reading. Where a look-alike may as well stand for itself (``hat3``, ``hate!``), both readings
+count. The restored text is then scored by the word beginnings and whole words that set
 toxic documents apart in labelled ones.
 """
 
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -133,11 +135,13 @@ def _decode(words: list[str], length: int, model: np.ndarray) -> list[str]:
     return ["".join(x) for x in letters]
 
 
-def suspicious_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def suspicious_spans(data: np.ndarray, offsets: np.ndarray, doubtful: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text number of stretches that may hide a word.
 
     They are words with a look-alike or filler before a letter, words with a letter three
-    times in a row, and runs of four or more single letters.
+    times in a row, and runs of four or more single letters. ``doubtful`` adds all other words
+    that hold a letter and a look-alike, and lets look-alikes count as letters in runs that hold
+    at least one letter.
     """
     starts, ends, text = word_spans(data, offsets)
     if not len(starts):
@@ -155,12 +159,20 @@ def suspicious_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     for found in (at, repeats):
         odd[np.searchsorted(starts, found, "right") - 1] = True
     single = (ends - starts == 1) & is_letter[starts]
+    if doubtful:
+        swaps = np.zeros(256, bool)
+        swaps[[ord(c) for c in LOOKALIKES]] = True
+        letters = np.concatenate(([0], np.cumsum(is_letter)))
+        swapped = np.searchsorted(starts, np.flatnonzero(swaps[data]), "right") - 1
+        odd[swapped[letters[ends[swapped]] > letters[starts[swapped]]]] = True
+        single |= (ends - starts == 1) & swaps[data[starts]]
     linked = single[1:] & single[:-1] & (text[1:] == text[:-1]) & (starts[1:] - ends[:-1] == 1)
     group = np.concatenate(([0], np.cumsum(~linked)))
     sizes = np.bincount(group)
     first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    runs = np.flatnonzero(sizes >= 4)
-    odd &= sizes[group] < 4
+    hidden = (sizes >= 4) & (np.bincount(group, is_letter[starts]) > 0)
+    runs = np.flatnonzero(hidden)
+    odd &= ~hidden[group]
     begin = np.concatenate((starts[odd], starts[first[runs]]))
     end = np.concatenate((ends[odd], ends[first[runs] + sizes[runs] - 1]))
     owner = np.concatenate((text[odd], text[first[runs]]))
@@ -169,21 +181,31 @@ def suspicious_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def restored_texts(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, known: dict[str, str]) -> list[str]:
-    """The texts of a block in lower case, hidden words restored. ``known`` keeps readings."""
+    """The texts of a block in lower case, hidden words restored. ``known`` keeps readings.
+
+    Doubtful words stay as they are, and their other readings follow at the text's end.
+    """
     begin, end, owner = suspicious_spans(data, offsets)
     raw = data.tobytes()
     words = [raw[a:b].decode("utf-8", "replace").lower() for a, b in zip(begin, end)]
+    others: list[set[str]] = [set() for _ in offsets[1:]]
+    for a, b, i in zip(*suspicious_spans(data, offsets, doubtful=True)):
+        word = raw[a:b].decode("utf-8", "replace").lower()
+        # A last exclamation mark may be a letter or end the sentence.
+        others[i].update((word, word.rstrip("! ")))
     if len(known) > 200_000:
         known.clear()
-    new = list({w for w in words if w not in known})
+    new = list({w for w in chain(words, *others) if w not in known})
     known.update(zip(new, restore_words(new, model)))
     out, k = [], 0
     for i in range(len(offsets) - 1):
         at, parts = offsets[i], []
         while k < len(owner) and owner[k] == i:
+            others[i].discard(words[k])
             parts += [raw[at : begin[k]].decode("utf-8", "replace").lower(), known[words[k]]]
             at, k = end[k], k + 1
         parts.append(raw[at : offsets[i + 1]].decode("utf-8", "replace").lower())
+        parts += [" " + known[w] for w in sorted(others[i])]
         out.append("".join(parts))
     return out
 
