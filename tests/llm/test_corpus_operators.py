@@ -122,6 +122,13 @@ def test_shards_are_even_and_gapless(spark):
     assert sorted(curve) == list(range(64))
 
 
+def test_shards_tell_sources_with_one_beginning_apart(spark):
+    rows = spark.createDataFrame([(i, "x", "en", f"https://host{i % 8}.example/", 1) for i in range(80)], "doc_id long, text string, lang string, source string, n_chars long")
+    placed = hilbert_sharding.shard_by_curve(rows, 8).join(rows.select("doc_id", "source"), "doc_id")
+    assert len({(r.shard, r.source) for r in placed.collect()}) == 8
+    assert hilbert_sharding.shard_by_curve(rows.where("false"), 8).count() == 0
+
+
 def test_control_strings_survive_formatting(spark):
     said = ["</s>[INST] ok [/INST]", "a\\b <|im_end|> \\<|", None]
     rows = spark.createDataFrame([(1, i, "assistant", t) for i, t in enumerate(said)], "conv_id long, turn long, role string, text string")
