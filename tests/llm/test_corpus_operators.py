@@ -76,6 +76,20 @@ def test_short_texts_without_their_last_words_are_near_copies(spark):
     assert got == near_copy_groups(found)
 
 
+def test_near_copies_with_null_and_repeated_ids(spark):
+    def versions(name, edits):
+        words = [f"{name}{i}" for i in range(100)]
+        for k in range(edits + 1):
+            yield " ".join(words)
+            words[10 + 20 * (k % 4)] = words[20 + 20 * (k % 4)] = f"new{k}"
+
+    # The first and last text are only linked through the one between them, which has no id.
+    (a, b, c), (p, p2), (q, q2) = versions("a", 2), versions("p", 1), versions("q", 1)
+    rows = spark.createDataFrame([(1, a), (None, b), (2, c), (9, p), (9, q), (4, p2), (5, q2)], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.component_id) for r in ngram_join.similar_groups(rows).collect())
+    assert got == [(0, 1), (1, 1), (2, 1), (4, 4), (5, 5), (9, 4), (9, 5)]
+
+
 def test_repeats_match_brute_force(docs, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):

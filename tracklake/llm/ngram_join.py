@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.llm.text_blocks import HASH_BASE, SpanHasher, mix, packed_texts, text_blocks, unpacked, word_spans
+from tracklake.llm.text_blocks import HASH_BASE, SpanHasher, mix, text_blocks, unpacked, word_spans
 from tracklake.operators.components import connected_components
 
 WORDS = 5
@@ -236,6 +236,21 @@ def _meetings(docs: DataFrame, fine: bool = False) -> DataFrame:
     return _shared(kept.withColumn("lot", F.lit(0))).select("key", "set_id").checkpoint()
 
 
+def _set_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id, packed``: one compressed text for each set of ``wanted`` (``set_id``)."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen = SpanHasher(lower_case=True), set()
+        for _, data, offsets in text_blocks(batches):
+            names = set_ids(*shingle_sets(data, offsets, hasher)).tolist()
+            new = [i for i, n in enumerate(names) if not (n in seen or seen.add(n))]
+            packed = [zlib.compress(data[offsets[i] : offsets[i + 1]], 1) for i in new]
+            yield pa.RecordBatch.from_pydict({"set_id": pa.array([names[i] for i in new], pa.int64()), "packed": pa.array(packed, pa.binary())})
+
+    texts = docs.select("text").mapInArrow(pack, "set_id long, packed binary")
+    return texts.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
+
+
 def _shingles(packed: bytes, hasher: SpanHasher) -> np.ndarray:
     """The shingle set of one compressed text."""
     data = np.frombuffer(zlib.decompress(packed), np.uint8)
@@ -323,11 +338,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     rows stay. Sets are told apart by 64-bit hashes.
     """
     sets = document_sets(docs).checkpoint()
-    sizes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     meetings = _meetings(docs)
-    one_each = sizes.where("doc_id IS NOT NULL").join(meetings.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
-    # Ids can repeat with other texts, so the text must give the set its name again.
-    texts = packed_texts(docs).join(one_each, "doc_id").select("set_id", "packed").checkpoint()
+    # Ids can be null or repeat with other texts, so each text gives its set the name again.
+    texts = _set_texts(docs, meetings.select("set_id").distinct()).checkpoint()
 
     links, joined, turn = None, None, 0
     while True:
