@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm import (
@@ -16,6 +16,7 @@ from tracklake.llm import (
     quality_rules,
     repeated_text,
     sentencepiece_codec,
+    source_mix,
     toxicity,
 )
 
@@ -89,3 +90,15 @@ def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What remains of every document once strings that occur earlier are removed."""
     return repeated_text.digest(repeated_text.remove_repeats(table(spark, base, "documents")))
+
+
+def document_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document a mix of one and a half times the corpus takes.
+
+    Sources weigh 3, 1, 2 and again 3, 1, 2 in the order of their names, null last.
+    """
+    docs = table(spark, base, "documents")
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = docs.select("source").distinct().select("source", F.get(F.array(*map(F.lit, (3, 1, 2))), turn % 3).alias("weight"))
+    queued = source_mix.queued_documents(docs, weights, budget=1.5, passes=2)
+    return source_mix.words_taken(queued, source_mix.mix_sources(queued, passes=2))
