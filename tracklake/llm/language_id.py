@@ -26,8 +26,8 @@ PIECE = 1 << 20
 
 
 def letter_table() -> np.ndarray:
-    """For every code point, whether it is a letter or a mark that belongs to one."""
-    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000)
+    """For every code point 2 if it is a letter, 1 if it is a mark that may belong to one, or 0."""
+    return np.fromiter((" ML".find(unicodedata.category(chr(c))[0], 1) for c in range(0x110000)), np.int8, 0x110000).clip(0)
 
 
 def merge_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,11 +39,15 @@ def merge_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
 def count_grams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a text and their counts.
 
-    Case is ignored and everything but letters is a word boundary. An n-gram packs up to
-    three code points into 63 bits and may hold a boundary at its ends only.
+    Case is ignored and everything but letters and their marks is a word boundary. An n-gram
+    packs up to three code points into 63 bits and may hold a boundary at its ends only. A text
+    without letters has none.
     """
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    codes = np.where(letters[codes], codes, SPACE)
+    kinds = letters[codes]
+    if not (kinds == 2).any():
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    codes = np.where(kinds > 0, codes, SPACE)
     codes = np.concatenate(([SPACE], codes, [SPACE]))
     codes = codes[np.concatenate(([True], (codes[1:] != SPACE) | (codes[:-1] != SPACE)))]
     found = []
