@@ -6,7 +6,9 @@ All texts here are made up for the tests, personal data and control strings incl
 import os
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 
 from tracklake.llm import (
@@ -155,7 +157,7 @@ def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     words = {"aa": ["the", "then", "this", "that"], "bb": ["der", "die", "das", "den"]}
     rows = [(i, " ".join(rng.choices(words[x], k=20)), x) for i, x in enumerate(["aa", "bb"] * 20)]
-    table = spark.createDataFrame([*rows, (99, "123", "aa"), (100, None, None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([*rows, (99, "123 \u2764\ufe0f", "aa"), (100, None, None)], "doc_id long, text string, lang string")
     found = language_id.identify_languages(table, language_id.language_profiles(table.where("doc_id < 20")))
     assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: x for i, _, x in rows} | {99: "und", 100: "und"}
 
@@ -205,6 +207,23 @@ def test_exact_excerpts_of_benchmark_items(spark):
     assert {r.doc_id for r in decontamination.find_passages(table, bench).collect()} == set(range(len(cuts)))
 
 
+def test_long_runs_in_texts_and_benchmark_items():
+    """A megabyte of one character takes no longer than other text, and code is still found."""
+    code = "def add(x):\n" + " " * 130 + "return x + 1  # adds one to the number that is given\n    for i in range(10):\n"
+    index = decontamination.PassageIndex([code])
+    texts = [" " * 1_000_000, "a = 1\n" * 20 + code + "b = 2\n" * 20, "x"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    found = index.find(data, np.cumsum([0, *map(len, texts)]))
+    assert {text for text, *_ in found} == {1}
+    assert min(start for _, _, start, _, _ in found) == 120 and max(end for *_, end, _ in found) == 120 + len(code)
+
+
+def test_a_megabyte_of_digits_is_no_personal_data():
+    start = time.monotonic()
+    assert personal_data.pattern_spans("1" * 1_000_000 + " 10.0.0.1") == [(1_000_001, 1_000_009, "ip")]
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_pieces_decode_to_the_same_text(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -5,6 +5,9 @@ short ones, so close together that any excerpt of ``EXCERPT`` bytes holds a whol
 region within ``k`` edits of a window still shares at least ``length - q + 1 - k * q`` of its q-grams (the q-gram lemma),
 and those lie on nearly the same diagonal. So shared q-grams are counted in overlapping
 diagonal bands, only regions that reach the bound are kept, and a banded alignment decides.
+
+A run of one character, such as the indentation of code, counts as ``LONGEST_RUN`` of them at most.
+It says nothing about a text, but each of its q-grams would match all others.
 """
 
 from __future__ import annotations
@@ -31,11 +34,24 @@ REACH = int(WINDOW * EDITS)
 # Bytes of benchmark text that every task indexes at once. Larger benchmarks take more passes.
 BENCHMARK_BYTES = 3 << 19
 FILTER_BITS = 22
+# Runs of one byte are cut to this length, which keeps every q-gram from being one.
+LONGEST_RUN = 8
+# Pairs of equal q-grams that are counted at once.
+PAIRS = 1 << 21
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def without_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places of the bytes that remain when long runs within a text are cut short."""
+    starts = np.ones(len(data), bool)
+    starts[1:] = data[1:] != data[:-1]
+    starts[offsets[offsets < len(data)]] = True
+    at = np.arange(len(data))
+    return np.flatnonzero(at - np.maximum.accumulate(np.where(starts, at, 0)) < LONGEST_RUN)
+
+
 class PassageIndex:
     """The q-grams of all windows of some benchmark texts."""
 
@@ -44,12 +60,14 @@ class PassageIndex:
         self.windows: list[tuple[int, np.ndarray]] = []
         for item, text in enumerate(texts):
             data = LOWER[np.frombuffer(text.encode(), np.uint8)]
+            data = data[without_runs(data, np.zeros(1, np.int64))]
             spans = set()
             for length, step in WINDOWS:
                 last = max(0, len(data) - length)
                 spans.update((start, min(start + length, len(data))) for start in (*range(0, last, step), last))
             if len(data) >= Q:
-                self.windows += [(item, data[start:end]) for start, end in sorted(spans)]
+                windows = {data[start:end].tobytes(): data[start:end] for start, end in sorted(spans)}
+                self.windows += [(item, w) for w in windows.values()]
         self.lengths = np.array([len(w) for _, w in self.windows], np.int64)
         # Short windows get fewer edits, so that some shared q-gram is always required.
         self.edits = np.minimum(self.lengths * EDITS, (self.lengths - Q) // Q).astype(np.int64)
@@ -74,7 +92,9 @@ class PassageIndex:
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """``(text, item, start, end, edits)`` of every window found in a block of texts."""
-        data = LOWER[data]
+        data, given = LOWER[data], offsets
+        place = without_runs(data, offsets)
+        data, offsets = data[place], np.searchsorted(place, offsets)
         grams = self.grams(data)
         at = np.flatnonzero(self.filter[grams >> np.uint64(64 - FILTER_BITS)])
         low, high = (np.searchsorted(self.keys, grams[at], side) for side in ("left", "right"))
@@ -83,13 +103,17 @@ class PassageIndex:
         at, low, times, text = at[known], low[known], (high - low)[known], text[known]
         if not len(at):
             return []
-        entry = np.arange(times.sum()) + np.repeat(low - np.concatenate(([0], np.cumsum(times)[:-1])), times)
-        text, window = np.repeat(text, times), self.window[entry]
-        diagonal = np.repeat(at, times) - self.place[entry] + WINDOW  # never negative
-        band = diagonal // REACH
         n_bands = (len(data) + 2 * WINDOW) // REACH + 2
-        keys = np.concatenate([(text * len(self.windows) + window) * n_bands + band - back for back in (0, 1)])
-        keys, shared = np.unique(keys, return_counts=True)
+        keys, shared = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        total = np.cumsum(times)
+        for cut in np.split(np.arange(len(at)), np.searchsorted(total, np.arange(PAIRS, total[-1], PAIRS))):
+            many = times[cut]
+            entry = np.arange(many.sum()) + np.repeat(low[cut] - (np.cumsum(many) - many), many)
+            diagonal = np.repeat(at[cut], many) - self.place[entry] + WINDOW  # never negative
+            found = (np.repeat(text[cut], many) * len(self.windows) + self.window[entry]) * n_bands + diagonal // REACH
+            more, counts = np.unique(np.concatenate((found, found - 1)), return_counts=True)
+            keys, where = np.unique(np.concatenate((keys, more)), return_inverse=True)
+            shared = np.bincount(where, np.concatenate((shared, counts)), len(keys)).astype(np.int64)
         rest, band = keys // n_bands, keys % n_bands
         text, window = rest // len(self.windows), rest % len(self.windows)
         enough = shared >= self.least[window]
@@ -97,7 +121,10 @@ class PassageIndex:
         found = []
         for part in range(0, len(text), 4096):
             found += self.align(data, offsets, *(x[part : part + 4096] for x in (text, window, band)))
-        return found
+        return [
+            (t, item, int(place[offsets[t] + start] - given[t]), int(place[offsets[t] + end - 1] + 1 - given[t]), edits)
+            for t, item, start, end, edits in found
+        ]
 
     def align(self, data, offsets, text, window, band) -> list[tuple[int, int, int, int, int]]:
         """Edit distance of each window to the text around its band, kept if within budget."""
@@ -142,7 +169,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Takes ``doc_id, text`` and ``item_id, text``; case of ASCII letters is ignored. A document
     matches an item if it holds one of its windows (120 or 64 bytes, or the whole of a shorter
     item) with at most 7 % edits, so exact excerpts count from 80 bytes on; the bytes run from the first such window to the last, and ``edits``
-    is the most that one window took. Null and empty texts match nothing, nor do items of fewer
+    is the most that one window took. Of a run of one character, eight count. Null and empty texts match nothing, nor do items of fewer
     than 12 bytes. Repeated documents are reported each. Nothing found gives an empty result.
     """
     kinds = (docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString())
