@@ -19,7 +19,7 @@ from tracklake.session import work_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents that are put in order by one task, on average.
-PART_ROWS = 100_000
+PART_ROWS = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, passes: int) -> DataFrame:
@@ -70,7 +70,7 @@ def queued_documents(docs: DataFrame, weights: DataFrame, budget: float = 1.5, p
     placed = sizes.withColumn("ahead", F.coalesce(F.sum("size").over(ahead), F.lit(0)))
     return placed.join(starts, F.col("source").eqNullSafe(F.col("name")) & (F.col("part") == F.col("name_part"))).select(
         "doc_id", "source", "size", "source_size", "target", "row", (F.col("start") + F.col("ahead")).alias("begin")
-    )
+    ).checkpoint()
 
 
 def mix_sources(queued: DataFrame, passes: int = 2) -> DataFrame:
