@@ -42,11 +42,13 @@ def test_collaboration_rank_matches_power_iteration(spark, data_dir):
     a_deg, r_deg = m.sum(axis=0), m.sum(axis=1)
     n = len(artists)
     score = np.full(n, 1.0 / n)
-    for _ in range(20):
+    for _ in range(300):  # 0.85 ** 300 is far below any difference that matters
         mass_rows = m @ (score / a_deg)
         score = 0.15 / n + 0.85 * (m.T @ (mass_rows / r_deg))
-    got = {r["artist_id"]: r["score"] for r in G.collaboration_rank(rows).collect()}
-    assert np.allclose([got[a] for a in artists], score, rtol=1e-9, atol=1e-12)
+    for tolerance in (1e-4, 1e-9):
+        got = {r["artist_id"]: r["score"] for r in G.collaboration_rank(rows, tolerance).collect()}
+        # Ten more steps would change the scores by less than a fifth of the last ten steps' change.
+        assert np.abs(np.array([got[a] for a in artists]) - score).sum() <= tolerance / 4
 
 
 def test_audio_clusters_cover_every_valid_track(spark, data_dir):
