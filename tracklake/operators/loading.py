@@ -64,6 +64,13 @@ KEY_VIOLATION_SCHEMA = T.StructType([
     T.StructField("violation", T.StringType()),
 ])
 
+# What became of the rows of a rejected batch in one table (see ``recovery``).
+RECOVERY_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    *[T.StructField(c, T.LongType()) for c in ("recovered", NULL_ID, DUPLICATE_ID, BAD_VALUE, ALREADY_LOADED)],
+])
+
 
 # ---------------------------------------------------------------------------------------
 # Typed conversion
@@ -154,11 +161,15 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def committed_loads(spark: SparkSession, root: str) -> list[str]:
-    """Ids of the load runs whose ledger entries are written.
+    """Ids of the load and recovery runs whose outcomes are written.
 
-    This is run metadata, one value per load run, not data; it drives partition pruning.
+    This is run metadata, one value per run, not data; it drives partition pruning.
     """
-    return [r[0] for r in ledger(spark, root).select("load_id").distinct().collect()]
+    runs = ledger(spark, root).select("load_id")
+    recovered = _read_or_none(spark, _path(root, "recoveries"))
+    if recovered is not None:
+        runs = runs.unionByName(recovered.select("load_id"))
+    return [r[0] for r in runs.distinct().collect()]
 
 
 def catalog_table(spark: SparkSession, root: str, table: str, with_batch: bool = False,
@@ -186,10 +197,20 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensure_catalog(spark: SparkSession, root: str) -> None:
-    """Create the catalog folder with an empty ledger when it does not exist yet."""
-    if _read_or_none(spark, _path(root, "ledger")) is None:
-        empty = spark.createDataFrame([], LEDGER_SCHEMA)
-        empty.coalesce(1).write.mode("append").parquet(_path(root, "ledger", "load_id=init"))
+    """Create the catalog when there is none yet: empty tables, and the ledger last.
+
+    Tables with loaded rows but no ledger are a damaged catalog, which raises an error rather
+    than being taken for a new one.
+    """
+    if _read_or_none(spark, _path(root, "ledger")) is not None:
+        return
+    schemas = {t: _with_field(s, "batch_id") for t, s in TABLE_SCHEMAS.items()}
+    for name, schema in (schemas | {"recoveries": RECOVERY_SCHEMA, "ledger": LEDGER_SCHEMA}).items():
+        found = _read_or_none(spark, _path(root, name))
+        if found is not None and not found.where("load_id != 'init'").isEmpty():
+            raise RuntimeError(f"the catalog at {root} has rows in {name} but no ledger")
+        empty = spark.createDataFrame([], schema)
+        empty.coalesce(1).write.mode("append").parquet(_path(root, name, "load_id=init"))
 
 
 # ---------------------------------------------------------------------------------------

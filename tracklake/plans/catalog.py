@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators import loading as L
+from tracklake.operators import recovery as R
+from tracklake.operators import stored_catalog as S
 from tracklake.operators import views as V
 from tracklake.session import source_key, work_dir
 from tracklake.sources import delivered as D
@@ -92,3 +94,26 @@ def matched_credits(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_catalog_credits(spark: SparkSession, base: str) -> DataFrame:
     return V.orphan_catalog_credits(*_loaded(spark, base))
+
+
+def durable_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Load all batches, keep the reports with the tables, and list what a new session finds
+    when it opens the catalog by its location: each name with its kind and row count."""
+    root = catalog_root(spark, base)
+    S.store_definitions(spark, root)
+    load_catalog(spark, base, root)
+    later = spark.newSession()
+    found = S.open_catalog(later, root)
+    rows = [(name, kind, later.table(name).count()) for name, kind in found.items()]
+    return spark.createDataFrame(rows, "name string, kind string, rows bigint")
+
+
+def recover_rejected_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Load all batches, then add the sound rows of rejected ones; report each row's outcome.
+
+    This catalog is kept apart from the one in which batches load as a whole or not at all.
+    """
+    root = work_dir(spark, "recovered_catalog", source_key(base))
+    tracks, artists = D.track_exports(spark, base), D.artist_exports(spark, base)
+    L.load_batches(spark, tracks, artists, root)
+    return R.recover_rejected(spark, tracks, artists, root)

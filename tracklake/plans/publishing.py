@@ -47,6 +47,13 @@ def archive_clean_publish(spark: SparkSession, base: str) -> DataFrame:
     return P.publish(spark, tracks, artists, out)
 
 
+def publish_loadable_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Publish one version of every track and credited artist that a typed load accepts, and
+    quarantine the rest; report both row counts."""
+    out = work_dir(spark, "loadable", source_key(base))
+    return P.publish_loadable(spark, D.raw_tracks(spark, base), D.raw_artists(spark, base), out)
+
+
 def load_published_csv(spark: SparkSession, base: str) -> DataFrame:
     """Publish raw deliveries as CSV, then bulk-load the published folders into a fresh
     key-checked catalog as one batch (read by position, typed, key-checked through

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.operators import analytics as A
 from tracklake.operators import dedup as DD
+from tracklake.operators import genres as G
+from tracklake.operators import history as H
+from tracklake.operators import recordings as R
 from tracklake.operators import views as V
 from tracklake.plans import catalog as K
 from tracklake.plans.cleaning import clean_tracks
@@ -98,3 +101,17 @@ def upsert_catalog_tracks(spark: SparkSession, base: str) -> DataFrame:
     next_version = versions[-1][0] + 1 if versions else 0
     commits.commit(DD.upsert_tracks(current, deliveries), table, next_version)
     return commits.read_latest(spark, table, schema)
+
+
+def artist_history(spark: SparkSession, base: str) -> DataFrame:
+    return H.artist_history(D.raw_artists(spark, base))
+
+
+def duplicate_recordings(spark: SparkSession, base: str) -> DataFrame:
+    """Tracks of the newest clean catalog that are one recording under several ids."""
+    return R.duplicate_recordings(DD.upsert_tracks(None, D.raw_tracks(spark, base)))
+
+
+def genre_shares_by_decade(spark: SparkSession, base: str) -> DataFrame:
+    tracks = DD.upsert_tracks(None, D.raw_tracks(spark, base))
+    return G.genre_shares_by_decade(tracks, DD.latest_artist_versions(D.raw_artists(spark, base)))

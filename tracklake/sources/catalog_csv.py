@@ -39,9 +39,10 @@ READ_OPTIONS = {
 }
 
 
-def write_catalog_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headered CSV part files at a new ``path``."""
-    df.write.options(**WRITE_OPTIONS).csv(path)
+def write_catalog_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as a folder of headered CSV part files at a new ``path``, or in place of the
+    folder that an earlier run wrote there."""
+    df.write.mode("overwrite" if replace else "errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_catalog_csv(spark: SparkSession, path: str | list[str], columns: list[str],
