@@ -217,12 +217,16 @@ def _shared(rows: DataFrame) -> DataFrame:
     return dealt.mapInArrow(shared, "key long, set_id long, lot int, n int")
 
 
-def _meetings(docs: DataFrame, fine: bool = False) -> DataFrame:
-    """``key, set_id`` for the keys under which several sets meet."""
+def _meetings(texts: DataFrame, fine: bool = False) -> DataFrame:
+    """``key, set_id`` for the keys under which several sets meet.
+
+    ``texts`` has one column, ``text`` or ``packed`` (compressed).
+    """
+    packed, schema = texts.columns == ["packed"], "key long, set_id long, lot int"
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = SpanHasher(lower_case=True), set()
-        for _, data, offsets in text_blocks(batches):
+        for _, data, offsets in text_blocks(unpacked(batches) if packed else batches):
             shingles, places = shingle_sets(data, offsets, hasher)
             names = set_ids(shingles, places)
             keys, owner, lot = join_keys(shingles, places, fine)
@@ -230,7 +234,7 @@ def _meetings(docs: DataFrame, fine: bool = False) -> DataFrame:
             kept = new[owner]
             yield pa.RecordBatch.from_pydict({"key": keys[kept].view(np.int64), "set_id": names[owner[kept]], "lot": lot[kept].astype(np.int32)})
 
-    met = _shared(docs.select("text").mapInArrow(emit, "key long, set_id long, lot int"))
+    met = _shared(texts.mapInArrow(emit, schema))
     rank = F.row_number().over(Window.partitionBy("set_id", "lot").orderBy(F.desc("n"), "key"))
     kept = met.withColumn("rank", rank).where("rank > shiftright(lot, 8)")
     return _shared(kept.withColumn("lot", F.lit(0))).select("key", "set_id").checkpoint()
@@ -288,8 +292,9 @@ def _similar_in_families(families: DataFrame, texts: DataFrame) -> DataFrame:
     similarity makes no row for each pair, and no task holds more than two blocks.
     """
 
+    hasher = SpanHasher(lower_case=True)
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        hasher = SpanHasher(lower_case=True)
         sets = [_shingles(packed, hasher) for packed in group["packed"]]
         sizes, names = np.array([len(x) for x in sets]), group["set_id"].to_numpy()
         owner = np.repeat(np.arange(len(sets)), sizes)
@@ -338,7 +343,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     rows stay. Sets are told apart by 64-bit hashes.
     """
     sets = document_sets(docs).checkpoint()
-    meetings = _meetings(docs)
+    meetings = _meetings(docs.select("text"))
     # Ids can be null or repeat with other texts, so each text gives its set the name again.
     texts = _set_texts(docs, meetings.select("set_id").distinct()).checkpoint()
 
@@ -368,7 +373,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # Few of the rest are similar. Let them meet again under finer keys, of which they can spare
     # most, and compare the families that still do.
     left = texts.join(open_rows.select("set_id").distinct(), "set_id", "left_semi").select("packed")
-    again = _meetings(left.mapInArrow(unpacked, "packed binary, text binary"), fine=True)
+    again = _meetings(left, fine=True)
     open_rows = again.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", "set_id", F.coalesce("component", "set_id").alias("component")
     )

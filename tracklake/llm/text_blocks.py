@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # ASCII whitespace, which separates words.
 SPACES = np.zeros(256, bool)
@@ -113,7 +113,7 @@ class SpanHasher:
     def sums(self, data: np.ndarray) -> np.ndarray:
         """Running sums over ``data``, one more than it has bytes."""
         if len(self.powers) <= len(data):
-            size = max(len(data) + 1, BLOCK_BYTES + 1)
+            size = max(len(data) + 1, 2 * len(self.powers))
             self.powers, self.inverses = np.full(size, self.base), np.full(size, self.inverse)
             self.powers[0] = self.inverses[0] = 1
             np.cumprod(self.powers, out=self.powers)

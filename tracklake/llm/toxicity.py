@@ -31,6 +31,8 @@ FIT_ROWS = 6_000
 LEAST_DOCS, LEAST_PART = 3, 0.003
 # A word in so many toxic documents is no chance and tells by itself, if it is rarely clean.
 COMMON_DOCS, COMMON_PART, RARELY = 12, 0.025, 0.05
+# Readings of words that a task remembers.
+READINGS = 50_000
 # Word beginnings, in characters.
 STEMS = range(4, 8)
 
@@ -193,7 +195,7 @@ def restored_texts(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, kno
         word = raw[a:b].decode("utf-8", "replace").lower()
         # A last exclamation mark may be a letter or end the sentence.
         others[i].update((word, word.rstrip("! ")))
-    if len(known) > 200_000:
+    if len(known) > READINGS:
         known.clear()
     new = list({w for w in chain(words, *others) if w not in known})
     known.update(zip(new, restore_words(new, model)))
