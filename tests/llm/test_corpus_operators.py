@@ -105,6 +105,24 @@ def test_repeats_match_brute_force(docs, texts):
     assert {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeats(docs).collect()} == want
 
 
+def test_repeats_of_common_triggers_match_the_others(docs, monkeypatch):
+    """Triggers beyond the limit are compared window by window, with the same result."""
+    want = {tuple(r) for r in repeated_text.digest(repeated_text.remove_repeats(docs)).collect()}
+    for limit in (1, 3):
+        monkeypatch.setattr(repeated_text, "COMMON_PHRASES", limit)
+        assert {tuple(r) for r in repeated_text.digest(repeated_text.remove_repeats(docs)).collect()} == want
+
+
+def test_suffix_ranks_order_whole_strings():
+    rng = np.random.default_rng(1)
+    data = np.concatenate([rng.integers(97, 99, 300), np.full(250, 97), rng.integers(97, 99, 300)]).astype(np.uint8)
+    data[600:750] = data[20:170]
+    strings = [data[i : i + 100].tobytes() for i in range(len(data) - 99)]
+    order = {s: k for k, s in enumerate(sorted(set(strings)))}
+    ranks = repeated_text.suffix_ranks(data)[: len(strings)]
+    assert np.unique(ranks, return_inverse=True)[1].tolist() == [order[s] for s in strings]
+
+
 def test_repeated_rows_keep_their_text(spark):
     text = "".join(chr(97 + i * i % 23) + str(i) for i in range(120))
     rows = spark.createDataFrame([(1, text), (1, text), (2, "x" + text), (None, text)], "doc_id long, text string")

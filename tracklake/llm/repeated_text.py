@@ -6,8 +6,9 @@ triggers depend on content alone, repeated text is parsed into the same phrases
 occurs. The corpus is thus a dictionary of distinct phrases and a parse that refers to it.
 
 A phrase seen before repeats as a whole. Only where repeated text starts or ends do phrases
-differ although they share a trigger string; there, and only in the dictionary, single windows
-are put in corpus order.
+differ although they share a trigger string. Equal windows always share it, so the dictionary's
+phrases are dealt by trigger string, and a suffix array of each part brings equal windows
+together. The places of the phrases in the parse tell which of them comes first in the corpus.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.text_blocks import SpanHasher, packed_texts, text_blocks, unpacked
-from tracklake.session import work_dir
+from tracklake.llm.text_blocks import BLOCK_BYTES, SpanHasher, packed_texts, text_blocks, unpacked
+from tracklake.session import release_shuffles, work_dir
 
 WINDOW = 100
 TRIGGER = 40
+# Phrases of one trigger string that a suffix array may hold; those of more common ones are compared
+# window by window, so that they can be dealt to many tasks.
+COMMON_PHRASES = 10_000
 # Low bits of a packed trigger hold its position in a block.
 PLACE_BITS = np.uint64(30)
 
@@ -122,55 +126,127 @@ def _parse(docs: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("trigger").mapInArrow(repeated, schema)
 
 
-def _dictionary_windows(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """``window, doc_id, first, later``: every single window of the given dictionary phrases.
+def suffix_ranks(data: np.ndarray) -> np.ndarray:
+    """Rank of every suffix among all suffixes, by its first ``WINDOW`` bytes.
 
-    ``later`` marks those that occur earlier in their own block of texts.
+    This is the suffix array by prefix doubling, ended where strings are long enough: suffixes
+    share a rank if their common prefix has ``WINDOW`` bytes. Suffixes shorter than that have ranks
+    without a meaning.
+    """
+    padded = np.concatenate((data, np.zeros(WINDOW, np.uint8)))
+    words = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view(">u8").ravel()
+    ranks, size = np.unique(words, return_inverse=True)[1].astype(np.uint64), 8
+    while size < WINDOW:
+        # The last step overlaps, so that both halves together have the wanted length.
+        step = min(size, WINDOW - size)
+        ahead = np.concatenate((ranks[step:], np.zeros(step, np.uint64)))
+        ranks = np.unique(ranks << np.uint64(32) | ahead, return_inverse=True)[1].astype(np.uint64)
+        size += step
+    return ranks[: len(data)]
+
+
+def _cut_phrases(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """``key, doc_id, first, later, text``: the given dictionary phrases with their text.
+
+    ``key`` is the trigger string's hash. Phrases of a very common trigger are cut into single
+    windows instead. Those have their own hash as the key and no text, and ``later`` marks the
+    ones that occur earlier in their own block of texts.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch, data, offsets in text_blocks(unpacked(batches)):
-            sums, spans = hasher.sums(data), batch.column("spans").to_pylist()
-            starts = [offsets[i] + np.arange(s["first"], s["first"] + s["windows"]) for i, x in enumerate(spans) for s in x]
-            owner = np.repeat(np.arange(len(spans)), [sum(s["windows"] for s in x) for x in spans])
-            at = np.concatenate(starts)
-            window, first = hasher.spans(sums, at, at + WINDOW).view(np.int64), at - offsets[owner]
+            spans = batch.column("spans")
+            text = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).to_numpy())
+            trigger, first, windows, common = (spans.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(4))
+            first = first.astype(np.int64)
+            begin, raw, ids = offsets[text] + first, data.tobytes(), batch.column("doc_id")
+            whole = np.flatnonzero(~common)
             yield pa.RecordBatch.from_pydict({
-                "window": window, "doc_id": batch.column("doc_id").take(pa.array(owner)), "first": first.astype(np.int32),
-                "later": later_ones(window, _places(batch.column("doc_id"), owner, first)),
+                "key": trigger[whole], "doc_id": ids.take(pa.array(text[whole])), "first": first[whole].astype(np.int32),
+                "later": np.zeros(len(whole), bool),
+                "text": pa.array([raw[a : a + n + WINDOW - 1] for a, n in zip(begin[whole].tolist(), windows[whole].tolist())], pa.binary()),
             })
-
-    spans = entries.groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
+            single = np.flatnonzero(common)
+            if len(single):
+                times = windows[single]
+                step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                at, owner = np.repeat(begin[single], times) + step, np.repeat(text[single], times)
+                window = hasher.spans(hasher.sums(data), at, at + WINDOW).view(np.int64)
+                yield pa.RecordBatch.from_pydict({
+                    "key": window, "doc_id": ids.take(pa.array(owner)), "first": (at - offsets[owner]).astype(np.int32),
+                    "later": later_ones(window, _places(ids, owner, at - offsets[owner])), "text": pa.nulls(len(at), pa.binary()),
+                })
+
+    spans = entries.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "first", "windows", "common")).alias("spans"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return packed_texts(docs).join(spans, "doc_id").mapInArrow(cut, f"window long, doc_id {kind}, first int, later boolean")
+    return packed_texts(docs).join(spans, "doc_id").mapInArrow(cut, f"key long, doc_id {kind}, first int, later boolean, text binary")
 
 
-def _later_windows(windows: DataFrame) -> DataFrame:
-    """``doc_id, first`` of all but the earliest occurrence of each window, in one sorted pass.
+def _later_in_phrases(phrases: pa.RecordBatch) -> pa.RecordBatch:
+    """``doc_id, first, windows``: runs of windows that occur earlier in the corpus.
 
-    Rows already known to be later ones go to any task.
+    The suffix array of the phrases brings equal windows together, and the places where the
+    parse has the phrases first put them in corpus order.
+    """
+    (_, data, offsets), = text_blocks(iter([phrases]), block_bytes=1 << 62)
+    times = np.diff(offsets) - WINDOW + 1
+    owner = np.repeat(np.arange(len(times)), times)
+    step = np.arange(len(owner)) - np.repeat(np.cumsum(times) - times, times)
+    first, ids = phrases.column("first").to_numpy()[owner] + step, phrases.column("doc_id")
+    later = later_ones(suffix_ranks(data)[offsets[owner] + step], _places(ids, owner, first))
+    follows = np.concatenate(([False], later[:-1] & (owner[1:] == owner[:-1])))
+    starts, total = np.flatnonzero(later & ~follows), np.cumsum(later)
+    runs = np.diff(np.append(total[starts] - 1, total[-1]))
+    return pa.RecordBatch.from_pydict({
+        "doc_id": ids.take(pa.array(owner[starts])), "first": first[starts].astype(np.int32), "windows": runs.astype(np.int32),
+    })
+
+
+def _later_windows(cuts: DataFrame) -> DataFrame:
+    """``doc_id, first, windows`` of all windows but the earliest of equal ones, in one sorted pass.
+
+    Phrases are settled in blocks that hold all phrases of their triggers. Single windows already
+    known to be later ones go to any task.
     """
 
-    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earliest = None
+    def whole(*parts: pa.RecordBatch | None) -> pa.RecordBatch | None:
+        rows = pa.Table.from_batches([p for p in parts if p is not None and p.num_rows] or [parts[-1]])
+        return rows.combine_chunks().to_batches()[0] if rows.num_rows else None
+
+    def alone(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ones = pa.array(np.ones(rows.num_rows, np.int32))
+        return pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("first"), ones], names=["doc_id", "first", "windows"])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = waiting = None
         for batch in batches:
+            has_text = pc.is_valid(batch.column("text"))
+            waiting = whole(waiting, batch.filter(has_text))
+            if waiting is not None and waiting.nbytes > BLOCK_BYTES:
+                # The last trigger may have more phrases in the next batch.
+                keys = waiting.column("key").to_numpy()
+                done = int(np.searchsorted(keys, keys[-1]))
+                if done:
+                    yield _later_in_phrases(waiting.slice(0, done))
+                    waiting = whole(waiting.slice(done))
             known = batch.column("later")
-            yield batch.select(["doc_id", "first"]).filter(known)
-            rows = batch.filter(pc.invert(known))
-            if not rows.num_rows:
+            yield alone(batch.filter(known))
+            rows = whole(earliest, batch.filter(pc.invert(pc.or_(known, has_text))))
+            if rows is None:
                 continue
             # The earliest place of the last window leads the next batch.
-            table = pa.Table.from_batches([earliest, rows] if earliest else [rows]).combine_chunks()
-            window = table.column("window").to_numpy()
+            window = rows.column("key").to_numpy()
             starts = np.concatenate(([True], window[1:] != window[:-1]))
-            heads = table.take(pa.array(np.flatnonzero(starts)[np.cumsum(starts) - 1]))
-            again = pc.or_(*(pc.not_equal(table.column(c), heads.column(c)) for c in ("doc_id", "first")))
-            yield from table.select(["doc_id", "first"]).filter(again).to_batches()
-            earliest = heads.slice(len(window) - 1).combine_chunks().to_batches()[0]
+            heads = rows.take(pa.array(np.flatnonzero(starts)[np.cumsum(starts) - 1]))
+            yield alone(rows.filter(pc.or_(*(pc.not_equal(rows.column(c), heads.column(c)) for c in ("doc_id", "first")))))
+            earliest = heads.slice(len(window) - 1)
+        if waiting is not None:
+            yield _later_in_phrases(waiting)
 
-    dealt = windows.repartition(F.when(F.col("later"), F.xxhash64("doc_id", "first")).otherwise(F.col("window")))
-    return dealt.sortWithinPartitions("window", "doc_id", "first").mapInArrow(later, windows.select("doc_id", "first").schema)
+    dealt = cuts.repartition(F.when(F.col("later"), F.xxhash64("doc_id", "first")).otherwise(F.col("key")))
+    kind = cuts.schema["doc_id"].dataType.simpleString()
+    return dealt.sortWithinPartitions("key", "doc_id", "first").mapInArrow(settle, f"doc_id {kind}, first int, windows int")
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -190,16 +266,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows of one document count as one. Strings are compared by 64-bit hashes.
     """
     parsed = _written(_parse(docs))
+    release_shuffles(docs.sparkSession)
     place = F.struct("doc_id", "first")
     spread = parsed.where("role < 3")
     dictionary = spread.groupBy("trigger", "phrase", "windows").agg(F.min(place).alias("earliest"))
     again = spread.join(dictionary, ["trigger", "phrase", "windows"]).where(place != F.col("earliest")).select("doc_id", "first", "windows")
     again = again.unionByName(parsed.where("role = 3").select("doc_id", "first", "windows"))
     # Trigger strings with several phrases: repeated text starts or ends there.
-    edges = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger")
-    entries = dictionary.join(edges, "trigger", "left_semi").select("earliest.doc_id", "earliest.first", "windows")
-    single = _later_windows(_dictionary_windows(docs, entries)).withColumn("windows", F.lit(1))
-    spans = again.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
+    edges = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    entries = dictionary.join(edges, "trigger").select(
+        "trigger", "earliest.doc_id", "earliest.first", "windows", (F.col("n") > COMMON_PHRASES).alias("common")
+    )
+    spans = again.unionByName(_later_windows(_cut_phrases(docs, entries))).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(unpacked(batches)):
