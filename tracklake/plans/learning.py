@@ -1,4 +1,4 @@
-"""Learned jobs: popularity prediction and audio clusters."""
+"""Learned jobs: popularity prediction, audio clusters and similar tracks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.operators import audio as AU
 from tracklake.operators import dedup as DD
+from tracklake.operators import neighbours as N
 from tracklake.plans import catalog as K
 from tracklake.sources import delivered as D
 
@@ -17,3 +18,8 @@ def popularity_model(spark: SparkSession, base: str) -> DataFrame:
 
 def track_audio_clusters(spark: SparkSession, base: str) -> DataFrame:
     return AU.audio_clusters(K.loaded_tracks(spark, base))
+
+
+def similar_tracks(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest tracks of every catalog track by audio features."""
+    return N.similar_tracks(K.loaded_tracks(spark, base))
