@@ -79,6 +79,26 @@ def test_publish_counts_and_reads_back(spark, scratch):
     assert P.read_published(spark, scratch)[0].count() == 0
 
 
+def test_archives_are_opened_once_for_both_members(spark, scratch):
+    from tracklake.plans.publishing import publish_archives
+    opened = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for pdf in batches:
+            opened.add(len(pdf))
+            yield pdf
+
+    archives = _archives(spark)
+    watched = archives.mapInPandas(count, archives.schema)
+    for runs in (1, 2):
+        counts = {r["dataset"]: r["rows"] for r in publish_archives(spark, watched, scratch).collect()}
+        assert counts == {"tracks": 1, "artists": 1} and opened.value == 2 * runs
+    tracks, artists = P.read_published(spark, scratch)
+    assert [r["id"] for r in tracks.collect()] == ["t1"] and [r["followers"] for r in artists.collect()] == ["10.0"]
+    none = publish_archives(spark, archives.where("false"), f"{scratch}/none").collect()
+    assert {r["dataset"]: r["rows"] for r in none} == {"tracks": 0, "artists": 0}
+
+
 def test_published_folders_load_by_position(spark, scratch):
     from tracklake.operators import loading as L
     archives = _archives(spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.operators import cleaning as C
 from tracklake.operators import loading as L
@@ -40,10 +41,18 @@ def archive_member_inventory(spark: SparkSession, base: str) -> DataFrame:
 
 def archive_clean_publish(spark: SparkSession, base: str) -> DataFrame:
     """Scan archives' tracks.csv and artists.csv, then clean and publish like plain deliveries."""
-    archives = D.archive_files(spark, base)
-    tracks = Z.scan_member_csv(archives, Z.TRACKS_MEMBER, TRACK_RAW_COLUMNS)
-    artists = Z.scan_member_csv(archives, Z.ARTISTS_MEMBER, ARTIST_RAW_COLUMNS)
-    out = work_dir(spark, "published_archives", source_key(base))
+    return publish_archives(spark, D.archive_files(spark, base), work_dir(spark, "published_archives", source_key(base)))
+
+
+def publish_archives(spark: SparkSession, archives: DataFrame, out: str) -> DataFrame:
+    """Publish the tracks and artists of all archives to ``out``. Each archive is opened once: its
+    records are written to the staging folder, apart by member."""
+    members = {Z.TRACKS_MEMBER: TRACK_RAW_COLUMNS, Z.ARTISTS_MEMBER: ARTIST_RAW_COLUMNS}
+    path = f"{out.rstrip('/')}/_staged/members"
+    scanned = Z.scan_members_csv(archives, members)
+    scanned.write.mode("overwrite").partitionBy("member").parquet(path)
+    records = spark.read.schema(scanned.schema).parquet(path)
+    tracks, artists = (records.where(F.col("member") == m).select(*columns) for m, columns in members.items())
     return P.publish(spark, tracks, artists, out)
 
 

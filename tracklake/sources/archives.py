@@ -67,7 +67,7 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(list_members, INVENTORY_SCHEMA)
 
 
-def _records(lines: Iterator[str], columns: list[str]) -> Iterator[list[str | None]]:
+def _records(lines: Iterator[str], columns: list[str | None]) -> Iterator[list[str | None]]:
     # Whole fields are kept however long; the reader's default cap is 128 KiB.
     csv.field_size_limit(sys.maxsize)
     reader = csv.reader(lines)
@@ -93,32 +93,39 @@ def member_schema(columns: list[str]) -> T.StructType:
     )
 
 
-def scan_member_csv(archives: DataFrame, member: str, columns: list[str]) -> DataFrame:
-    """Records of the top-level ``member`` CSV of every archive, as text.
+def scan_members_csv(archives: DataFrame, members: dict[str, list[str]]) -> DataFrame:
+    """Records of several top-level CSV members of every archive, as text, in one pass.
 
-    Columns are picked from the header by name; an empty field is NULL. Each record also
-    gets ``archive`` (the archive path) and ``line`` (its 1-based place among the member's
-    data records).
+    ``members`` gives the columns wanted of each member. They are picked from the header by name;
+    an empty field is NULL, and so is a column that a member does not have. Each record also gets
+    ``archive`` (the archive path), ``line`` (its 1-based place among the member's data records)
+    and ``member``.
     """
-    schema = member_schema(columns)
+    columns = list(dict.fromkeys(c for wanted in members.values() for c in wanted))
+    schema = member_schema(columns).add("member", T.StringType())
 
-    def read_member(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    if member not in zf.namelist():
-                        continue
-                    # Decompress and parse as a stream: memory holds one output batch,
-                    # not the whole member.
-                    with zf.open(member) as raw:
-                        lines = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-                        rows = []
-                        for line, values in enumerate(_records(lines, columns), start=1):
-                            rows.append(values + [path, line])
-                            if len(rows) >= BATCH_ROWS:
+                    for member in members.keys() & set(zf.namelist()):
+                        wanted = [c if c in members[member] else None for c in columns]
+                        # Decompress and parse as a stream: memory holds one output batch,
+                        # not the whole member.
+                        with zf.open(member) as raw:
+                            lines = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
+                            rows = []
+                            for line, values in enumerate(_records(lines, wanted), start=1):
+                                rows.append([*values, path, line, member])
+                                if len(rows) >= BATCH_ROWS:
+                                    yield pd.DataFrame(rows, columns=schema.fieldNames())
+                                    rows = []
+                            if rows:
                                 yield pd.DataFrame(rows, columns=schema.fieldNames())
-                                rows = []
-                        if rows:
-                            yield pd.DataFrame(rows, columns=schema.fieldNames())
 
-    return archives.select("path", "content").mapInPandas(read_member, schema)
+    return archives.select("path", "content").mapInPandas(read_members, schema)
+
+
+def scan_member_csv(archives: DataFrame, member: str, columns: list[str]) -> DataFrame:
+    """Records of the top-level ``member`` CSV of every archive (see ``scan_members_csv``)."""
+    return scan_members_csv(archives, {member: columns}).drop("member")

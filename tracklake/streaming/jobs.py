@@ -202,8 +202,7 @@ def archive_ingest(spark: SparkSession, source: str, out: str,
     one pass over earlier artist rows for newly credited ids.
     """
     roots = {name: f"{out}/{name}" for name in (
-        "archives", "raw_tracks", "raw_artists", "credited", "published_tracks", "published_artists", "counts")}
-    track_schema = Z.member_schema(TRACK_RAW_COLUMNS)
+        "archives", "records", "raw_artists", "credited", "published_tracks", "published_artists", "counts")}
     artist_schema = Z.member_schema(ARTIST_RAW_COLUMNS)
     credited_schema = T.StructType([T.StructField("artist_id", T.StringType())])
     path_schema = T.StructType([T.StructField("path", T.StringType())])
@@ -222,16 +221,19 @@ def archive_ingest(spark: SparkSession, source: str, out: str,
         unread = committed(batch.select("path").distinct().join(seen, "path", "left_anti"),
                            "archives", epoch, path_schema)
         fresh = batch.join(unread, "path", "left_semi").dropDuplicates(["path"])
-        new_tracks = committed(Z.scan_member_csv(fresh, Z.TRACKS_MEMBER, TRACK_RAW_COLUMNS),
-                               "raw_tracks", epoch, track_schema)
-        new_artists = committed(Z.scan_member_csv(fresh, Z.ARTISTS_MEMBER, ARTIST_RAW_COLUMNS),
-                                "raw_artists", epoch, artist_schema)
+        members = {Z.TRACKS_MEMBER: TRACK_RAW_COLUMNS, Z.ARTISTS_MEMBER: ARTIST_RAW_COLUMNS}
+        scanned = Z.scan_members_csv(fresh, members)
+        scanned = committed(scanned, "records", epoch, scanned.schema)
+        new_tracks, new_artists = (
+            scanned.where(F.col("member") == m).select(*columns, "archive", "line") for m, columns in members.items()
+        )
         clean_new = C.clean_tracks(new_tracks.select(*TRACK_RAW_COLUMNS))
         credited_before = commits.read_before(spark, roots["credited"], credited_schema, epoch)
         newly_credited = committed(
             C.credited_artist_ids(clean_new).join(credited_before, "artist_id", "left_anti"),
             "credited", epoch, credited_schema)
         credited_now = credited_before.unionByName(newly_credited)
+        committed(new_artists, "raw_artists", epoch, artist_schema)
         old_artists = commits.read_before(spark, roots["raw_artists"], artist_schema, epoch)
         kept_new = (
             new_artists.join(credited_now, F.col("id") == F.col("artist_id"), "left_semi")
