@@ -11,17 +11,21 @@ QUOTED = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
 SKELETON = r"^\s*\[\s*(''(\s*,\s*'')*+)?+\s*\]\s*\z"
 
 
-def quoted_names(text: Column) -> Column:
-    """The distinct names of a bracketed list such as ``['a', "b's", 'it\\'s']``.
+def quoted_list(text: Column) -> Column:
+    """The names of a bracketed list such as ``['a', "b's", 'it\\'s']``, in order and with repeats.
 
-    NULL and any text that is not exactly such a list give an empty array.
+    NULL and any text that is not exactly such a list give NULL.
     """
     names = F.transform(
         F.regexp_extract_all(text, F.lit(f"(?s){QUOTED}"), F.lit(0)),
         lambda q: F.regexp_replace(F.substring(q, F.lit(2), F.length(q) - 2), r"(?s)\\(.)", "$1"),
     )
-    is_list = F.regexp_replace(text, f"(?s){QUOTED}", "''").rlike(SKELETON)
-    return F.when(is_list, F.array_distinct(names)).otherwise(F.array().cast("array<string>"))
+    return F.when(F.regexp_replace(text, f"(?s){QUOTED}", "''").rlike(SKELETON), names)
+
+
+def quoted_names(text: Column) -> Column:
+    """The distinct names of such a list; an empty array for any other text."""
+    return F.coalesce(F.array_distinct(quoted_list(text)), F.array().cast("array<string>"))
 
 
 def genre_shares_by_decade(tracks: DataFrame, artists: DataFrame) -> DataFrame:

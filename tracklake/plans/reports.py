@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.operators import analytics as A
+from tracklake.operators import arrivals
+from tracklake.operators import daily_changes
 from tracklake.operators import dedup as DD
 from tracklake.operators import genres as G
 from tracklake.operators import history as H
+from tracklake.operators import missing_artists
 from tracklake.operators import recordings as R
 from tracklake.operators import views as V
 from tracklake.plans import catalog as K
@@ -115,3 +118,19 @@ def duplicate_recordings(spark: SparkSession, base: str) -> DataFrame:
 def genre_shares_by_decade(spark: SparkSession, base: str) -> DataFrame:
     tracks = DD.upsert_tracks(None, D.raw_tracks(spark, base))
     return G.genre_shares_by_decade(tracks, DD.latest_artist_versions(D.raw_artists(spark, base)))
+
+
+def followers_at_arrival(spark: SparkSession, base: str) -> DataFrame:
+    return arrivals.followers_at_arrival(D.raw_tracks(spark, base), D.raw_artists(spark, base))
+
+
+def restore_missing_artists(spark: SparkSession, base: str) -> DataFrame:
+    """Write records for credited artists that were never delivered; report their names."""
+    out = work_dir(spark, "restored_artists", source_key(base))
+    return missing_artists.restore_missing_artists(spark, clean_tracks(spark, base), D.raw_artists(spark, base, False), out)
+
+
+def daily_catalog_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Publish what each day's deliveries change in the catalog; list the changes."""
+    out = work_dir(spark, "daily_changes", source_key(base))
+    return daily_changes.publish_daily_changes(spark, D.raw_tracks(spark, base), D.raw_artists(spark, base), out)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.session import source_key, work_dir
 from tracklake.streaming import jobs as J
+from tracklake.streaming.complete_tracks import complete_tracks
 
 
 def _source(base: str, name: str) -> str:
@@ -40,3 +41,8 @@ def streaming_hourly_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_archive_ingest(spark: SparkSession, base: str) -> DataFrame:
     return J.archive_ingest(spark, _source(base, "archive_files"), _out(spark, "archive_ingest", base))
+
+
+def streaming_complete_tracks(spark: SparkSession, base: str) -> DataFrame:
+    return complete_tracks(spark, _source(base, "track_rows"), _source(base, "artist_rows"),
+                           _out(spark, "complete_tracks", base))

@@ -43,7 +43,8 @@ def delivery_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_available(query_writer, checkpoint: str) -> None:
+    """Process what has landed since the last run, then stop."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -59,7 +60,7 @@ def clean_ingest(spark: SparkSession, source: str, out: str) -> DataFrame:
     """
     stream = delivery_stream(spark, source, DELIVERY_SCHEMA_TRACKS)
     clean = C.clean_tracks(stream, keep=DELIVERY_COLUMNS)
-    _run(clean.writeStream.format("parquet").option("path", f"{out}/table"), f"{out}/_checkpoint")
+    run_available(clean.writeStream.format("parquet").option("path", f"{out}/table"), f"{out}/_checkpoint")
     return spark.read.schema(clean.schema).parquet(f"{out}/table")
 
 
@@ -89,7 +90,7 @@ def track_upsert(spark: SparkSession, source: str, out: str, compact_every: int
             commits.commit(keyed_catalog(spark, out, schema), f"{out}/snapshots", epoch)
 
     stream = delivery_stream(spark, source, DELIVERY_SCHEMA_TRACKS, files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    run_available(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
     return keyed_catalog(spark, out, schema)
 
 
@@ -138,7 +139,7 @@ def delivery_counts(spark: SparkSession, tracks_source: str, artists_source: str
     def save(batch: DataFrame, epoch: int) -> None:
         commits.commit(batch, table, epoch)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(save), f"{out}/_checkpoint")
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(save), f"{out}/_checkpoint")
     schema = "dataset string, file_date date, rows bigint, late_rows bigint"
     return commits.read_latest(spark, table, T._parse_datatype_string(schema))
 
@@ -162,7 +163,7 @@ def hourly_arrivals(spark: SparkSession, source: str, out: str,
     def save(batch: DataFrame, epoch: int) -> None:
         commits.commit(batch.withColumn("epoch", F.lit(epoch).cast("bigint")), groups, epoch)
 
-    _run(per_id.writeStream.outputMode("update").foreachBatch(save), f"{out}/_checkpoint")
+    run_available(per_id.writeStream.outputMode("update").foreachBatch(save), f"{out}/_checkpoint")
     schema = T._parse_datatype_string(
         "window_start timestamp, id string, rows bigint, clean_rows bigint, epoch bigint")
     newest = (
@@ -247,7 +248,7 @@ def archive_ingest(spark: SparkSession, source: str, out: str,
         commits.commit(counts, roots["counts"], epoch)
 
     stream = delivery_stream(spark, source, ARCHIVE_SCHEMA, files_per_trigger)
-    _run(stream.writeStream.foreachBatch(ingest), f"{out}/_checkpoint")
+    run_available(stream.writeStream.foreachBatch(ingest), f"{out}/_checkpoint")
     counts = commits.read_all(spark, roots["counts"], T._parse_datatype_string("dataset string, rows bigint"))
     return counts.groupBy("dataset").agg(F.sum("rows").cast("bigint").alias("rows"))
 
