@@ -127,6 +127,13 @@ def test_archives_listed_again_are_not_read_again(spark, scratch):
         report = jobs.archive_ingest(spark, landed, f"{scratch}/out")
         counts.append({r["dataset"]: r["rows"] for r in report.collect()})
     assert counts[0] == counts[1] and counts[0]["artists"] == 2
+    # A new archive replaces the published folders.
+    late = _zip({"tracks.csv": _csv(TRACK_RAW_COLUMNS, [["late", *TRACK_ROW[1:]]])})
+    spark.createDataFrame([("z/late.zip", None, None, late)], ARCHIVE_SCHEMA).write.mode("append").parquet(landed)
+    for _ in range(2):
+        jobs.archive_ingest(spark, landed, f"{scratch}/out")
+        tracks, artists = P.read_published(spark, f"{scratch}/out")
+        assert tracks.count() == counts[0]["tracks"] + 1 and tracks.where("id = 'late'").count() == 1 and artists.count() == 2
 
 
 def test_landed_zip_files_scan_like_the_archive_table(spark, scratch):

@@ -103,5 +103,7 @@ def test_archive_stream_over_many_files_publishes_like_batch(spark, data_dir, sc
     assert artists.exceptAll(want_a).count() == 0 and want_a.exceptAll(artists).count() == 0
     assert {r["dataset"]: r["rows"] for r in counts.collect()} == {
         "tracks": want_t.count(), "artists": want_a.count()}
+    for got, want in zip(P.read_published(spark, f"{scratch}/ingest"), (want_t, want_a)):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     epochs = len(J.commits.committed_folders(spark, f"{scratch}/ingest/counts"))
     assert epochs >= 4

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tracklake.operators import cleaning as C
 from tracklake.operators import dedup as DD
+from tracklake.operators.publish import ARTISTS, TRACKS
 from tracklake.schemas import (
     ARTIST_RAW_COLUMNS,
     DELIVERY_COLUMNS,
@@ -198,9 +199,10 @@ def archive_ingest(spark: SparkSession, source: str, out: str,
       and earlier rows whose id a new track credits for the first time. The set of credited
       ids grows with each epoch and is committed too, so no epoch rescans earlier tracks.
 
-    The published folders are the union of the committed parts; returns the total
-    ``(dataset, rows)`` over all epochs. Work per micro-batch follows its new archives, plus
-    one pass over earlier artist rows for newly credited ids.
+    Work per micro-batch follows its new archives, plus one pass over earlier artist rows for
+    newly credited ids. When all landed archives are read, the parts together replace the
+    folders ``{out}/tracks`` and ``{out}/artists``, unless nothing is new. Returns the total
+    ``(dataset, rows)`` over all epochs.
     """
     roots = {name: f"{out}/{name}" for name in (
         "archives", "records", "raw_artists", "credited", "published_tracks", "published_artists", "counts")}
@@ -249,10 +251,23 @@ def archive_ingest(spark: SparkSession, source: str, out: str,
 
     stream = delivery_stream(spark, source, ARCHIVE_SCHEMA, files_per_trigger)
     run_available(stream.writeStream.foreachBatch(ingest), f"{out}/_checkpoint")
+    _republish(spark, out)
     counts = commits.read_all(spark, roots["counts"], T._parse_datatype_string("dataset string, rows bigint"))
     return counts.groupBy("dataset").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
+def _republish(spark: SparkSession, out: str) -> None:
+    """Replace the published folders if parts were committed since that was last done.
+
+    The epoch they reach is noted after both are written, so a run that was cut short is made up for.
+    """
+    reached, noted = (commits.committed_folders(spark, f"{out}/{name}")[-1:] for name in ("counts", "republished"))
+    if reached and (not noted or noted[0][0] < reached[0][0]):
+        for rows, name in zip(archive_published(spark, out), (TRACKS, ARTISTS)):
+            write_catalog_csv(rows, f"{out}/{name}", replace=True)
+        commits.commit(spark.read.parquet(reached[0][1]), f"{out}/republished", reached[0][0])
+
+
 def archive_published(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The tracks and artists published by ``archive_ingest`` so far (all committed parts)."""
     parts = []
