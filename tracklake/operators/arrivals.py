@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.conversion import to_double
 from tracklake.operators import cleaning as C
 from tracklake.schemas import DELIVERY_COLUMNS, TRACK_RAW_COLUMNS
+from tracklake.session import work_root
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -51,6 +52,9 @@ def followers_at_arrival(raw_tracks: DataFrame, raw_artists: DataFrame) -> DataF
     rows = C.clean_tracks(raw_tracks.withColumn("row", identity), keep=["row", *DELIVERY_COLUMNS]).select(
         "row", "id", *DELIVERY_COLUMNS, "popularity", "id_artists"
     ).dropDuplicates(["row"])
+    # Read four times below, so the raw text is parsed once for all of them.
+    work_root(raw_tracks.sparkSession)
+    rows = rows.checkpoint()
     credits = rows.select(
         "row", F.col("received_at").alias("at"), "id_artists", F.explode(F.array_distinct("id_artists")).alias("artist_id")
     ).where("artist_id IS NOT NULL").select(
