@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions import conversion as V
 from tracklake.operators import cleaning as C
+from tracklake.session import work_root
 
 # Numeric inputs of the popularity model, read from the raw text.
 NUMERIC_FEATURES = [
@@ -61,6 +62,9 @@ def popularity_model(examples: DataFrame) -> DataFrame:
     were tried and were both slower and less accurate on held-out tracks.) Returns
     ``(id, predicted)`` for every held-out example.
     """
+    # Every stage of the pipeline reads the examples, so they are worked out once.
+    work_root(examples.sparkSession)
+    examples = examples.checkpoint()
     train = examples.filter(~is_held_out())
     test = examples.filter(is_held_out())
     pipeline = Pipeline(stages=[
