@@ -1,4 +1,4 @@
-"""Long chains and the choice of source in the collaboration network."""
+"""Long chains, the choice of source and what is shuffled in the collaboration network."""
 
 from tracklake.operators import graph as G
 from tracklake.plans.network import most_credited_artist
@@ -28,3 +28,19 @@ def test_source_is_the_artist_with_most_tracks_then_the_smallest_id(spark):
         [("t1", ["b", "c"]), ("t2", ["b", "a"]), ("t3", ["a", "d"]), ("t3", ["d"]), ("t3", ["d"])], "id string, id_artists array<string>"
     )
     assert [r.artist_id for r in most_credited_artist(clean).collect()] == ["a"]
+
+
+def test_scores_do_not_depend_on_how_rows_are_dealt_into_blocks(spark, monkeypatch):
+    rows = chain(spark, 12)
+    score = lambda: {r.artist_id: r.score for r in G.collaboration_rank(rows, 1e-3).collect()}
+    whole = score()
+    monkeypatch.setattr(G, "BLOCK_LINKS", 4)
+    dealt = score()
+    assert abs(sum(dealt.values()) - 1) < 1e-9 and dealt.keys() == whole.keys()
+    assert max(abs(dealt[a] - whole[a]) for a in whole) < 1e-12
+
+
+def test_keys_of_rows_stay_short(spark):
+    clean = spark.createDataFrame([("t", [f"artist {k}" for k in range(50)]), (None, ["a", "a"]), ("u", ["a"]), ("u", ["a"])], "id string, id_artists array<string>")
+    rows = G.credit_rows(clean).collect()
+    assert len(rows) == 52 and {len(r.row) for r in rows} == {16}
