@@ -44,3 +44,13 @@ def test_keys_of_rows_stay_short(spark):
     clean = spark.createDataFrame([("t", [f"artist {k}" for k in range(50)]), (None, ["a", "a"]), ("u", ["a"]), ("u", ["a"])], "id string, id_artists array<string>")
     rows = G.credit_rows(clean).collect()
     assert len(rows) == 52 and {len(r.row) for r in rows} == {16}
+
+
+def test_rounds_of_a_search_do_not_shuffle_the_links(spark):
+    links = spark.range(1000).selectExpr("id div 3 AS row", "id % 100 AS artist")
+    kept = G._dealt(links, "artist")
+    level = spark.range(10).withColumnRenamed("id", "artist")
+    plan = kept.hint("merge").join(level, "artist", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    links_side = plan[plan.index("SortMergeJoin"):plan.index("InMemoryRelation")]
+    assert "InMemoryTableScan" in links_side and "Exchange" not in links_side
+    kept.unpersist()

@@ -105,24 +105,29 @@ def hops_from(rows: DataFrame, source: DataFrame) -> DataFrame:
     Neighbours of a level lie in it or next to it, so new artists are compared with the last
     two levels only.
     """
-    shared = rows.groupBy("row").agg(F.min("artist_id").alias("low"), F.max("artist_id").alias("high"))
-    rows = _checkpointed(rows.join(shared.where("low != high").select("row"), "row", "left_semi"))
-    before, level = None, _checkpointed(source.select("artist_id", F.lit(0).alias("hops")))
+    artists, links = _numbered(rows)
+    source = _checkpointed(source.select("artist_id"))
+    by_artist, by_row = _dealt(links, "artist"), _dealt(links, "row")
+    before, level = None, _checkpointed(artists.join(source, "artist_id", "left_semi").select("artist", F.lit(0).alias("hops")))
     reached, depth = level, 0
     while True:
         depth += 1
-        near = rows.join(level.select("artist_id"), "artist_id", "left_semi").select("row").distinct()
+        near = by_artist.join(level, "artist", "left_semi").select("row").distinct()
         known = level if before is None else level.unionByName(before)
         new = _checkpointed(
-            rows.join(near, "row", "left_semi").select("artist_id").distinct()
-            .join(known.select("artist_id"), "artist_id", "left_anti").withColumn("hops", F.lit(depth))
+            by_row.join(near, "row", "left_semi").select("artist").distinct()
+            .join(known, "artist", "left_anti").withColumn("hops", F.lit(depth))
         )
         if new.isEmpty():
-            return reached
+            break
         reached = reached.unionByName(new)
         if depth % FOLD_LEVELS == 0:
             reached = _checkpointed(reached)
         before, level = level, new
+    by_artist.unpersist()
+    by_row.unpersist()
+    others = artists.join(reached.where("hops > 0"), "artist").select("artist_id", "hops")
+    return source.withColumn("hops", F.lit(0)).unionByName(others)
 
 
 # Links of one block of rows, which a task holds in memory.
