@@ -54,3 +54,11 @@ def test_rounds_of_a_search_do_not_shuffle_the_links(spark):
     links_side = plan[plan.index("SortMergeJoin"):plan.index("InMemoryRelation")]
     assert "InMemoryTableScan" in links_side and "Exchange" not in links_side
     kept.unpersist()
+
+
+def test_components_are_found_by_number_and_named_by_id(spark, monkeypatch):
+    seen, search = [], G.link_components
+    monkeypatch.setattr(G, "link_components", lambda links: seen.append(links.dtypes) or search(links))
+    found = {r.artist_id: r.component for r in G.connected_components(chain(spark, 5)).collect()}
+    assert found == {f"a{k:05d}": "a00000" for k in range(5)} | {"z": "z"}
+    assert seen == [[("a", "bigint"), ("b", "bigint")]]

@@ -82,16 +82,18 @@ def _numbered(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def connected_components(rows: DataFrame) -> DataFrame:
     """Each artist with the smallest artist id (binary order) of its connected component.
 
-    Every artist of a row is linked to the row's smallest one. Rows with a single artist link
+    Every artist of a row is linked to the row's first one. Rows with a single artist link
     nobody and take no part in the search.
     """
-    ends = rows.groupBy("row").agg(F.min("artist_id").alias("low"), F.max("artist_id").alias("high")).where("low != high")
-    links = rows.join(ends, "row").select(F.col("artist_id").alias("a"), F.col("low").alias("b"))
-    found = link_components(links).select(F.col("node").alias("artist_id"), "component")
-    artists = rows.select("artist_id").distinct()
-    return artists.join(found, "artist_id", "left").select(
-        "artist_id", F.coalesce("component", "artist_id").alias("component")
+    artists, links = _numbered(rows)
+    teams = links.groupBy("row").agg(F.collect_list("artist").alias("team"))
+    found = link_components(teams.select(F.explode("team").alias("a"), F.array_min("team").alias("b")))
+    placed = _checkpointed(
+        artists.join(found.withColumnRenamed("node", "artist"), "artist", "left")
+        .select("artist_id", F.coalesce("component", "artist").alias("number"))
     )
+    names = placed.groupBy("number").agg(F.min("artist_id").alias("component"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    return placed.join(names, "number", "left").select("artist_id", F.coalesce("component", "artist_id").alias("component"))
 
 
 # Levels of the search that are folded into one table at a time.
