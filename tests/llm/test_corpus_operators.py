@@ -10,6 +10,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tracklake.llm import (
     chat_examples,
@@ -163,6 +164,16 @@ def test_shards_tell_sources_with_one_beginning_apart(spark):
     assert hilbert_sharding.shard_by_curve(rows.where("false"), 8).count() == 0
 
 
+@pytest.mark.parametrize("varied", ["source", "n_chars"])
+def test_levels_of_the_curve_hold_equally_many_rows(spark, varied):
+    plain = {"source": F.lit("s"), "n_chars": F.lit(1)}
+    value = {"source": F.format_string("s%05d", "doc_id"), "n_chars": F.col("doc_id")}
+    rows = spark.range(24_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.lit("en").alias("lang"))
+    rows = rows.select("*", *[(value if c == varied else plain)[c].alias(c) for c in plain])
+    levels = hilbert_sharding.shard_by_curve(rows, 8).groupBy("curve_index").count().collect()
+    assert [r["count"] for r in levels] == [3000] * 8
+
+
 def test_control_strings_survive_formatting(spark):
     said = ["</s>[INST] ok [/INST]", "a\\b <|im_end|> \\<|", None]
     rows = spark.createDataFrame([(1, i, "assistant", t) for i, t in enumerate(said)], "conv_id long, turn long, role string, text string")

@@ -1,6 +1,6 @@
 """Shards whose rows lie close together in several metadata dimensions at once.
 
-Each dimension is quantised into eight levels at its own quantiles, and a Hilbert curve
+Each dimension is quantised into eight levels at its own exact quantiles, and a Hilbert curve
 turns the three levels into one index. Neighbours on the curve are neighbours in every
 dimension, so runs cut from curve order hold narrow ranges of each, and readers that filter
 by any of them can skip shards and row groups.
@@ -13,14 +13,20 @@ crowded cell by itself.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
+from functools import reduce
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.session import work_root
+
 LEVEL_BITS = 3
 # Rows of one cell are spread over so many ordered parts.
 SALTS = 128
-# Rows, chosen by hash, whose texts give the quantiles of a text dimension.
-QUANTILE_ROWS = 10_000
 
 
 def hilbert_index(point: tuple[int, ...], bits: int) -> int:
@@ -52,10 +58,29 @@ def hilbert_index(point: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _text_quantiles(c: str, parts: list[float]) -> Column:
-    """Quantiles of whole texts, in byte order. Holds all texts of the column at once."""
-    texts = F.sort_array(F.collect_list(c))
-    return F.array(*[F.get(texts, (F.ceil(F.size(texts) * p) - 1).cast("int")) for p in parts])
+def _quantiles(values: DataFrame, at: list[float]) -> list:
+    """Exact quantiles over all rows of the column ``value``, in its own order.
+
+    Distinct values are counted and dealt into sorted ranges. The rows in each range tell where
+    a quantile lies, and only ranges that hold one are searched.
+    """
+    spark = values.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).repartitionByRange(ranges, "value")
+    # The ranges have to stay as they are between the two reads.
+    counts = counts.withColumn("range", F.spark_partition_id()).checkpoint()
+    sizes = sorted(counts.groupBy("range").agg(F.sum("n").alias("n")).collect())
+    ends = list(accumulate(r.n for r in sizes))
+    if not ends:
+        return []
+    ranks = [math.ceil(ends[-1] * p) for p in at]
+    held = [bisect_left(ends, rank) for rank in ranks]
+    wanted = [(sizes[i].range, rank - ends[i] + sizes[i].n) for i, rank in zip(held, ranks)]
+    upto = F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    hits = [(F.col("range") == part) & F.col("upto").between(rank, F.lit(rank - 1) + F.col("n")) for part, rank in wanted]
+    searched = counts.where(F.col("range").isin([part for part, _ in wanted])).withColumn("upto", upto)
+    found = searched.where(reduce(or_, hits)).collect()
+    return [next(r.value for r in found if r.range == part and r.upto - r.n < rank <= r.upto) for part, rank in wanted]
 
 
 def _level(value: Column, cuts: list) -> Column:
@@ -79,11 +104,9 @@ def shard_by_curve(docs: DataFrame, shards: int = 8) -> DataFrame:
     }
     steps = 1 << LEVEL_BITS
     at = [i / steps for i in range(1, steps)]
-    some = docs.select(keys["k0"].alias("k0"), keys["k1"].alias("k1"), F.xxhash64("doc_id", "source").alias("hash"))
-    texts = some.orderBy("hash").limit(QUANTILE_ROWS).agg(*[_text_quantiles(n, at).alias(n) for n in ("k0", "k1")]).first()
-    sizes = docs.agg(F.percentile_approx(keys["k2"], at, 10_000).alias("k2")).first()
-    cuts = texts.asDict() | sizes.asDict()
-    levels = [_level(k, cuts[n] or []) for n, k in keys.items()]
+    work_root(docs.sparkSession)
+    cuts = {n: _quantiles(docs.select(k.alias("value")), at) for n, k in keys.items()}
+    levels = [_level(k, cuts[n]) for n, k in keys.items()]
     cell = levels[0] * steps * steps + levels[1] * steps + levels[2]
     curve = F.array(*[
         F.lit(hilbert_index((a, b, c), LEVEL_BITS))
