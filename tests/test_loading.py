@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -87,6 +88,30 @@ def test_rerun_resumes_without_loading_twice(spark, scratch):
     assert len(ids) == len(set(ids))
 
 
+def test_only_repeated_or_loaded_ids_are_compared_between_batches(spark, scratch):
+    te, ae = _exports(spark, BATCHES[:1])
+    L.load_batches(spark, te, ae, f"{scratch}/catalog")
+    te, ae = _exports(spark, BATCHES)
+    L.load_batches(spark, te, ae, f"{scratch}/catalog")
+    rows = [
+        tuple(r) for path in glob.glob(f"{scratch}/catalog/staging/*/members")
+        for r in spark.read.parquet(path).select("tbl", "id", "batch_id", "rows", "preloaded").collect()
+    ]
+    assert sorted(rows) == [
+        ("artists", "p1", "b7", 1, True),
+        ("tracks", "w1", "b6", 1, False), ("tracks", "w1", "b7", 1, False), ("tracks", "w1", "b8", 1, False),
+        ("tracks", "x1", "b3", 1, True),
+        ("tracks", "y1", "b4", 2, False),
+        ("tracks", "z1", "b5", 1, False), ("tracks", "z1", "b6", 1, False),
+    ]
+    kv = [tuple(r) for r in L.key_violations(spark, f"{scratch}/catalog").collect()]
+    assert sorted(kv, key=str) == sorted([
+        ("b3", "tracks", "x1", "already_loaded"), ("b4", "tracks", "y1", "duplicate_id"),
+        ("b4", "tracks", None, "null_id"), ("b6", "tracks", "z1", "already_loaded"),
+        ("b7", "artists", "p1", "already_loaded"),
+    ], key=str)
+
+
 def test_conversion_rules(spark):
     df = spark.createDataFrame(
         [(" 42 ", "+7", "2147483648", "1e3", "NaN", "-Infinity", "TRUE", "n", "maybe", "2001-01-01 ")],

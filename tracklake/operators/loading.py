track_followers: look for key conflicts only among ids that can have them

Symptom: Loading the catalog for track_followers shuffled the ids of all staged rows about ten times, although few ids repeat.
Evidence: With 1.07 million exported tracks, the key checks wrote 386 of 530 MB of shuffle; each one derived the distinct ids of all batches anew.
Fix: One count per id finds those on several rows or already in the tables. Their rows are written once, and repeats, conflicts and violations are worked out from them.
Effect: at 1 GB of input CPU 503 -> 385 s, shuffle 0.52 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 396 -> 274 MB; at 6 GB of input CPU 1218 -> 932 s, shuffle 3.44 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.52 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 575 -> 347 MB; with hot keys, at 1 GB of input CPU 489 -> 405 s, shuffle 0.52 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.41 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 396 -> 274 MB.

@@ -9,7 +9,9 @@ The loader works on sets, not one batch at a time:
 
 1. **Stage** all pending batches with their typed values and conversion failures (the
    write forces every conversion).
-2. **Check** each batch for bad values, NULL ids and repeated ids (aggregations).
+2. **Check** each batch for bad values, NULL ids and repeated ids (aggregations). One count
+   of the rows of each id finds those on several rows or loaded before. Only they can break
+   the key, so repeats and conflicts are looked for among their rows alone.
 3. **Resolve** which clean batches load. Whether a batch loads depends on earlier batches
    that share one of its ids, and only if those loaded. Batches sharing no id with another
    batch are decided at once; the rest are decided in rounds, each round settling every
@@ -231,7 +233,34 @@ def _reason_if(flag: Column, code: str) -> Column:
     return F.when(flag, F.lit(code))
 
 
-def _batch_checks(staged: DataFrame, table: str) -> DataFrame:
+def _contested_members(staged: dict[str, DataFrame], preloaded: DataFrame, work: str) -> DataFrame:
+    """``tbl, id, batch_id, rows, preloaded`` for each staged id that can break a key, per batch.
+
+    These are the ids on more than one staged row and those in ``preloaded`` (``tbl, id``).
+    ``rows`` counts the rows of the id in that batch. The ids are written before they are
+    joined, so that Spark knows their size and shuffles all rows only if they are many. The
+    joined rows are written before they are counted, so that one very frequent id can be split.
+    """
+    rows = (
+        staged[TRACKS].select(F.lit(TRACKS).alias("tbl"), "id", "batch_id")
+        .unionByName(staged[ARTISTS].select(F.lit(ARTISTS).alias("tbl"), "id", "batch_id"))
+        .filter(F.col("id").isNotNull())
+    )
+    contested = (
+        rows.select("tbl", "id", F.lit(False).alias("preloaded"))
+        .unionByName(preloaded.select("tbl", "id", F.lit(True).alias("preloaded")))
+        .groupBy("tbl", "id").agg(F.count(F.lit(1)).alias("n"), F.max("preloaded").alias("preloaded"))
+        .filter(F.col("n") > 1).select("tbl", "id", "preloaded")
+    )
+    contested = _written(contested, f"{work}/contested_ids")
+    held = _written(rows.join(contested, ["tbl", "id"]), f"{work}/contested_rows")
+    members = held.groupBy("tbl", "id", "batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("preloaded").alias("preloaded")
+    )
+    return _written(members, f"{work}/members")
+
+
+def _batch_checks(staged: DataFrame, members: DataFrame, table: str) -> DataFrame:
     """Per batch of one staged table: row count and the intrinsic violation flags."""
     per_batch = staged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias(f"{table}_rows"),
@@ -239,22 +268,21 @@ def _batch_checks(staged: DataFrame, table: str) -> DataFrame:
         F.max(F.col("id").isNull()).alias(f"{table}_null"),
     )
     dups = (
-        staged.filter(F.col("id").isNotNull())
-        .groupBy("batch_id", "id").count().filter(F.col("count") > 1)
+        members.filter((F.col("tbl") == table) & (F.col("rows") > 1))
         .select("batch_id").distinct().withColumn(f"{table}_dup", F.lit(True))
     )
     return per_batch.join(dups, "batch_id", "left")
 
 
-def _resolve(spark: SparkSession, candidates: DataFrame, members: DataFrame,
-             preloaded: DataFrame, work: str) -> DataFrame:
+def _resolve(spark: SparkSession, candidates: DataFrame, members: DataFrame, work: str) -> DataFrame:
     """Decide which clean batches load; returns ``(batch_id, status)``.
 
     ``candidates``: clean batches ``(batch_id, ord)``. ``members``: distinct
-    ``(tbl, id, batch_id, ord)`` of those batches. ``preloaded``: ``(tbl, id)`` already in
-    the final tables. Each round's statuses are written under ``work``.
+    ``(tbl, id, batch_id, ord)`` of those batches, where ``preloaded`` marks ids already in
+    the final tables. Ids that are neither there nor in another batch may be left out. Each
+    round's statuses are written under ``work``.
     """
-    blocked_now = members.join(preloaded, ["tbl", "id"], "left_semi").select("batch_id").distinct()
+    blocked_now = members.filter("preloaded").select("batch_id").distinct()
     shared_ids = (
         members.groupBy("tbl", "id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
         .select("tbl", "id")
@@ -335,9 +363,14 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
     staged = {t: spark.read.parquet(_path(staging, t)) for t in (TRACKS, ARTISTS)}
 
     # 2. Intrinsic checks per batch.
+    preloaded = (
+        catalog_table(spark, root, TRACKS, loads=loads).select(F.lit(TRACKS).alias("tbl"), "id")
+        .unionByName(catalog_table(spark, root, ARTISTS, loads=loads).select(F.lit(ARTISTS).alias("tbl"), "id"))
+    )
+    members = _contested_members(staged, preloaded, staging)
     checks = (
-        batches.join(_batch_checks(staged[TRACKS], TRACKS), "batch_id", "left")
-        .join(_batch_checks(staged[ARTISTS], ARTISTS), "batch_id", "left")
+        batches.join(_batch_checks(staged[TRACKS], members, TRACKS), "batch_id", "left")
+        .join(_batch_checks(staged[ARTISTS], members, ARTISTS), "batch_id", "left")
         .select(
             "batch_id", "exported_at",
             _order(F.col("exported_at"), F.col("batch_id")).alias("ord"),
@@ -349,26 +382,18 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
                        F.col("artists_null"), F.lit(False)).alias("null_id"),
             F.coalesce(F.col("tracks_dup") | F.col("artists_dup"), F.col("tracks_dup"),
                        F.col("artists_dup"), F.lit(False)).alias("duplicate_id"),
+            "tracks_null", "artists_null",
         )
     )
     checks = _written(checks, _path(staging, "checks"))
 
     # 3. Resolve conflicts between clean batches and with earlier loads.
-    members = (
-        staged[TRACKS].select(F.lit(TRACKS).alias("tbl"), "id", "batch_id")
-        .unionByName(staged[ARTISTS].select(F.lit(ARTISTS).alias("tbl"), "id", "batch_id"))
-        .filter(F.col("id").isNotNull()).distinct()
-        .join(checks.select("batch_id", "ord"), "batch_id")
-    )
-    preloaded = (
-        catalog_table(spark, root, TRACKS, loads=loads).select(F.lit(TRACKS).alias("tbl"), "id")
-        .unionByName(catalog_table(spark, root, ARTISTS, loads=loads).select(F.lit(ARTISTS).alias("tbl"), "id"))
-    )
+    members = members.join(checks.select("batch_id", "ord"), "batch_id")
     clean = ~(F.col("bad_value") | F.col("null_id") | F.col("duplicate_id"))
     candidates = checks.filter(clean).select("batch_id", "ord")
     status = _resolve(
         spark, candidates, members.join(candidates.select("batch_id"), "batch_id", "left_semi"),
-        preloaded, staging,
+        staging,
     )
     loaded = status.filter(F.col("status") == LOADED).select("batch_id")
 
@@ -386,24 +411,19 @@ def load_batches(spark: SparkSession, track_exports: DataFrame, artist_exports:
     )
     already_in_run = shared_members.join(first_load, ["tbl", "id"]).filter(
         F.col("loaded_ord") < F.col("ord"))
-    already_before = members.join(preloaded, ["tbl", "id"], "left_semi")
+    already_before = members.filter("preloaded")
     already = (
         already_in_run.select("batch_id", "tbl", "id").unionByName(already_before.select("batch_id", "tbl", "id"))
         .select("batch_id", F.col("tbl").alias("table_name"), "id",
                 F.lit(ALREADY_LOADED).alias("violation"))
     )
-    dup_or_null = None
+    dup_or_null = members.filter(F.col("rows") > 1).select(
+        "batch_id", F.col("tbl").alias("table_name"), "id", F.lit(DUPLICATE_ID).alias("violation"))
     for table in (TRACKS, ARTISTS):
-        st = staged[table]
-        nulls = st.filter(F.col("id").isNull()).select("batch_id").distinct().select(
+        nulls = checks.filter(f"{table}_null").select(
             "batch_id", F.lit(table).alias("table_name"), F.lit(None).cast("string").alias("id"),
             F.lit(NULL_ID).alias("violation"))
-        dups = (st.filter(F.col("id").isNotNull()).groupBy("batch_id", "id").count()
-                .filter(F.col("count") > 1)
-                .select("batch_id", F.lit(table).alias("table_name"), "id",
-                        F.lit(DUPLICATE_ID).alias("violation")))
-        part = nulls.unionByName(dups)
-        dup_or_null = part if dup_or_null is None else dup_or_null.unionByName(part)
+        dup_or_null = dup_or_null.unionByName(nulls)
     violations = _written(dup_or_null.unionByName(already.distinct()),
                           _path(root, "key_violations", f"load_id={run_id}"))
 
