@@ -77,6 +77,16 @@ def test_followers_at_arrival_match_a_search_in_all_rows(deliveries):
     assert Counter(map(tuple, arrivals.followers_at_arrival(tracks, artists).collect())) == want
 
 
+def test_asked_times_are_dealt_out_once_for_hours_and_walk(spark):
+    at = lambda minutes: START + dt.timedelta(minutes=minutes)
+    asked = spark.createDataFrame(
+        [("p", at(0)), ("p", at(90)), ("p", at(90)), ("p", at(200)), ("q", at(5)), ("q", None), (None, at(5))], "id string, at timestamp")
+    records = spark.createDataFrame([("p", at(60), 1), ("p", at(100), 2), ("p", at(100), 3), ("q", at(6), 4), (None, at(5), 5), ("q", None, 6)], "id string, at timestamp, record int")
+    found = arrivals.records_as_of(asked, records)
+    assert sorted(map(tuple, found.collect())) == [("p", at(90), 1), ("p", at(200), 3)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_artist_asked_for_very_often_is_spread_over_hours(spark):
     asked = spark.range(200_000).selectExpr("'hot' AS id", "timestamp_micros(id * 60000000) AS at")
     records = spark.range(0, 200_000, 997).selectExpr("'hot' AS id", "timestamp_micros(id * 60000000) AS at", "id AS record")

followers_at_arrival: deal out arrival times once and carry short row numbers

Symptom: followers_at_arrival shuffled several times as much as it reads.
Evidence: With 799,908 track rows, it wrote 508 MB of shuffle for 0.08 GB of input. The times of all credits were worked out and dealt out twice, and each credit carried a 32-character hash of its row.
Fix: The times are dealt out by artist and hour once, for both steps that need them. Rows get a number when they are stored, and the hash that finds repeated rows is half as long.
Effect: at 1 GB of input CPU 939 -> 1183 s, shuffle 5.78 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.76 GB, longest task 32 -> 44 s, peak JVM execution memory of a task 386 -> 243 MB; at 6 GB of input CPU 4859 -> 3393 s, shuffle 36.20 -> 23.45 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 4.57 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 1280 -> 752 s, shuffle 5.37 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.73 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 386 -> 243 MB.

@@ -17,24 +17,30 @@ def records_as_of(asked: DataFrame, records: DataFrame) -> DataFrame:
     """``id, at, record``: for each id and time of ``asked`` the newest record that is not later.
 
     ``asked`` has ``id, at`` and may repeat them; ``records`` has ``id, at, record``. Of several
-    records with one id and time the greatest counts. Times without any record yet are left out.
+    records with one id and time the greatest counts. Times without any record yet are left out,
+    and so are NULL ids and times.
 
     Each hour of an id is walked by itself, and the record it starts with is looked up in one row
     for each id and hour. So an id that is asked for very often does not fill one task, and no
-    time is paired with more than one record.
+    time is paired with more than one record. The times are dealt out by id and hour once, for
+    both the hours and the walk.
     """
     no_record = F.lit(None).cast(records.schema["record"].dataType)
     times = asked.select("id", "at", no_record.alias("record"), F.lit(True).alias("asked")).unionByName(
         records.select("id", "at", "record", F.lit(False).alias("asked"))
-    ).groupBy("id", "at").agg(F.max("record").alias("record"), F.max("asked").alias("asked"))
-    times = times.withColumn("hour", F.floor(F.unix_micros("at") / MICROS_PER_HOUR))
+    ).where("id IS NOT NULL AND at IS NOT NULL").groupBy("id", "at").agg(F.max("record").alias("record"), F.max("asked").alias("asked"))
+    times = times.withColumn("hour", F.floor(F.unix_micros("at") / MICROS_PER_HOUR)).repartition("id", "hour")
 
     newest = F.max_by("record", F.when(F.col("record").isNotNull(), F.col("at")))
-    hours = times.groupBy("id", "hour").agg(newest.alias("record"))
+    hours = times.groupBy("id", "hour").agg(newest.alias("record"), F.max("asked").alias("asked"))
     earlier = Window.partitionBy("id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    starts = hours.select("id", "hour", F.last("record", ignorenulls=True).over(earlier).alias("start"))
+    starts = hours.withColumn("start", F.last("record", ignorenulls=True).over(earlier)).where(
+        "asked AND start IS NOT NULL"
+    ).select("id", "hour", "start")
     so_far = F.last("record", ignorenulls=True).over(Window.partitionBy("id", "hour").orderBy("at"))
-    known = times.join(starts, ["id", "hour"]).withColumn("record", F.coalesce(so_far, "start"))
+    known = times.withColumn("so_far", so_far).join(starts, ["id", "hour"], "left").withColumn(
+        "record", F.coalesce("so_far", "start")
+    )
     return known.where("asked AND record IS NOT NULL").select("id", "at", "record")
 
 
@@ -48,13 +54,14 @@ def followers_at_arrival(raw_tracks: DataFrame, raw_artists: DataFrame) -> DataF
     credits again; followers that are no number are left out, and it is NULL if none is left.
     """
     # The time goes in as a number, since JSON text would cut it to milliseconds.
-    identity = F.md5(F.to_json(F.struct(*TRACK_RAW_COLUMNS, "source_file", F.unix_micros("received_at").alias("received_at"))))
+    identity = F.unhex(F.md5(F.to_json(F.struct(*TRACK_RAW_COLUMNS, "source_file", F.unix_micros("received_at").alias("received_at")))))
     rows = C.clean_tracks(raw_tracks.withColumn("row", identity), keep=["row", *DELIVERY_COLUMNS]).select(
         "row", "id", *DELIVERY_COLUMNS, "popularity", "id_artists"
     ).dropDuplicates(["row"])
-    # Read four times below, so the raw text is parsed once for all of them.
+    # Read four times below, so the raw text is parsed once for all of them. From here on a short
+    # number tells the rows apart; it is stored with them, so it is the same in each reading.
     work_root(raw_tracks.sparkSession)
-    rows = rows.checkpoint()
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     credits = rows.select(
         "row", F.col("received_at").alias("at"), "id_artists", F.explode(F.array_distinct("id_artists")).alias("artist_id")
     ).where("artist_id IS NOT NULL").select(
